@@ -1,0 +1,23 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest small side shipped to every executor. Slice lists, snapshot maxima and
+# date lists are bounded by the calendar, far below this.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def checked_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``small`` for broadcast once its row count is checked.
+
+    The side is cached and counted first. Within ``limit`` rows it is broadcast, so the
+    large side joins map-side without a shuffle; beyond it the side is returned
+    unmarked and Spark plans a shuffle join (AQE may still broadcast it at run time).
+    """
+    small = small.cache()
+    if small.count() <= limit:
+        return F.broadcast(small)
+    return small
