@@ -64,3 +64,21 @@ def stored_cte(name: str = "stored", table_name: str = "影票销售明细") ->
         f"{sql_parse_seconds(guarded)} AS event_time FROM stored_records "
         f"WHERE table_name = '{table_name}')"
     )
+
+
+def coverage_cte(name: str, table: str, first: str, last: str, as_of_month: str) -> str:
+    """Slices covering ``first``..``last`` once: earlier months by their month slice if landed."""
+    src = "(SELECT *, 'day' AS span FROM screenings)" if table == "screenings" else table
+    use_month = f"(m.month IS NOT NULL AND d.month < '{as_of_month}')"
+    return (
+        f"{name} AS (SELECT DISTINCT CASE WHEN {use_month} THEN 'month' ELSE 'day' END AS span, "
+        f"CASE WHEN {use_month} THEN d.month ELSE strftime(d.day, '%Y-%m-%d') END AS period "
+        f"FROM (SELECT CAST(x AS DATE) AS day, strftime(x, '%Y-%m') AS month "
+        f"FROM range(DATE '{first}', DATE '{last}' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(x)) d "
+        f"LEFT JOIN (SELECT DISTINCT period AS month FROM {src} WHERE span = 'month') m ON m.month = d.month)"
+    )
+
+
+def slice_current_cte(name: str, table: str, slices: str) -> str:
+    """Current records of the slices listed in CTE ``slices``."""
+    return current_cte(name, table, f"(span, period) IN (SELECT (span, period) FROM {slices})")

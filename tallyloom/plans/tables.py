@@ -87,12 +87,12 @@ class PartitionedTable:
         fields += [schema[c] for c in self.partition_cols]
         cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in fields)
         parts = ", ".join(quote(c) for c in self.partition_cols)
+        partitioned = f"PARTITIONED BY ({parts}) " if self.partition_cols else ""
         location = self.location.replace("'", "\\'")
         self.spark.sql(
-            f"CREATE TABLE {self.ident} ({cols}) USING parquet "
-            f"PARTITIONED BY ({parts}) LOCATION '{location}'"
+            f"CREATE TABLE {self.ident} ({cols}) USING parquet {partitioned}LOCATION '{location}'"
         )
-        if path_exists(self.spark, self.location):
+        if self.partition_cols and path_exists(self.spark, self.location):
             # Pick up partitions already on disk, e.g. when a new session reopens the table.
             self.spark.sql(f"ALTER TABLE {self.ident} RECOVER PARTITIONS")
         return self
@@ -110,6 +110,8 @@ class PartitionedTable:
 
     def partition_values(self) -> list[tuple]:
         """Partition values recorded in the catalog, one tuple per partition."""
+        if not self.partition_cols:
+            return []
         rows = self.spark.sql(f"SHOW PARTITIONS {self.ident}").collect()
         out = []
         for (spec,) in rows:
@@ -127,12 +129,28 @@ class PartitionedTable:
         """Append rows as they are; duplicates are kept."""
         self._aligned(df).write.insertInto(self.ident, overwrite=False)
 
+    def replace_where(self, new_rows: DataFrame, match) -> None:
+        """Replace every existing partition ``match(values)`` accepts, plus those of ``new_rows``.
+
+        For tables partitioned by target table and slice: replacing a slice means
+        replacing it in whichever target tables it landed before and lands now.
+        """
+        existing = {p for p in self.partition_values() if match(p)}
+        staged = self.stage(new_rows)
+        present = self._staged_partitions(staged)
+        self._commit_staged(staged, present, existing | present)
+
     def stage(self, df: DataFrame) -> DataFrame:
         """Write ``df`` to a fresh staging folder and return it read back."""
         path = run_dir(self.spark, "staging")
         self._aligned(df).write.parquet(path)
         return self.spark.read.parquet(path)
 
+    def _staged_partitions(self, staged: DataFrame) -> set[tuple]:
+        # One row per partition the staged rows touch.
+        rows = staged.select(*self.partition_cols).distinct().collect()
+        return {tuple(str(v) for v in r) for r in rows}
+
     def replace_partitions(self, new_rows: DataFrame, partitions: Iterable[tuple]) -> None:
         """Make each partition in ``partitions`` hold exactly its rows in ``new_rows``.
 
@@ -141,13 +159,13 @@ class PartitionedTable:
         """
         requested = {tuple(str(v) for v in p) for p in partitions}
         staged = self.stage(new_rows)
-        present = {
-            tuple(str(v) for v in r)
-            for r in staged.select(*self.partition_cols).distinct().collect()
-        }
+        present = self._staged_partitions(staged)
         stray = present - requested
         if stray:
             raise ValueError(f"staged rows fall outside the requested partitions: {sorted(stray)[:5]}")
+        self._commit_staged(staged, present, requested)
+
+    def _commit_staged(self, staged: DataFrame, present: set[tuple], requested: set[tuple]) -> None:
         if present:
             view = f"staged_{uuid.uuid4().hex[:10]}"
             staged.createOrReplaceTempView(view)
