@@ -108,7 +108,7 @@ def load_routed(
     if not per_slice:
         commit_slices(target, rows, requested)
         return target
-    log = CommitLog(spark, f"{root}/{table}/_committed")
+    log = CommitLog(spark, f"{root}/_committed/{table}")
     for span, period in requested:
         if log.done(span, period):
             continue

@@ -6,9 +6,10 @@ catalogue, parse the event time and number rows by time within the slice. Failed
 slices are quarantined with their file ids and reasons instead of being loaded.
 
 ``commit_load`` writes each category's rows to its own table, partitioned by slice
-(span, period). Every loaded slice's partition is replaced, so a rerun replaces the
-slice's earlier rows instead of appending them again, and a slice that is now empty
-ends empty. Quarantined slices keep whatever an earlier good load left.
+(span, period). Every slice's partition is replaced, so a rerun replaces the slice's
+earlier rows instead of appending them again. The newest fetch is authoritative: a
+slice whose newest fetch is empty, or fails validation, ends with no rows (its files
+are listed in the quarantine with the reason).
 """
 
 from __future__ import annotations
@@ -91,8 +92,9 @@ def commit_load(
     records.write.partitionBy("category").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     quarantined.write.mode("append").parquet(f"{root}/_quarantine")
-    # One row per loaded slice fetch: bounded by categories times calendar periods.
-    slices = loaded.select("category", "span", "period").distinct().collect()
+    # One row per slice fetch, loaded or quarantined: bounded by categories times periods.
+    failed = quarantined.select("category", "span", "period")
+    slices = loaded.select("category", "span", "period").unionByName(failed).distinct().collect()
     tables = {}
     for category in sorted({r["category"] for r in slices}):
         rows = staged.where(F.col("category") == category).select(*LOAD_COLUMNS)
@@ -209,3 +211,71 @@ def run_download_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     if not categories:
         return spark.createDataFrame([], "category string, span string, period string, line_no int, cells array<string>")
     return read_back_csv(spark, out_dir, categories)
+
+
+# ---- categories without a column list ----------------------------------------------------------
+
+def header_checked_parts(files: DataFrame, specs: DataFrame, category: str) -> DataFrame:
+    """Newest-fetch parts of a category whose spec lists no columns.
+
+    The expected header is the lowest part's own header; every other part must agree.
+    """
+    parts = E.part_status(
+        E.with_part_lines(E.decode_parts(E.newest_fetch(files.where(F.col("category") == category)))), specs
+    )
+    file_header = parts.groupBy(*E.SLICE).agg(F.min_by("header", "part_no").alias("file_header"))
+    parts = parts.join(F.broadcast(file_header), E.SLICE).withColumn(
+        "expected_header", F.coalesce("expected_header", "file_header")
+    )
+    status = (
+        F.when(~F.col("valid"), "bad_encoding")
+        .when(F.col("n_kept") < 2, "too_short")
+        .when(~F.col("header").eqNullSafe(F.col("expected_header")), "header_mismatch")
+        .otherwise("ok")
+    )
+    return parts.withColumn("status", status).select(
+        *E.FETCH, "part_no", "file_id", "path", "valid", "status", "n_kept", "header", "data",
+        "time_col", "time_col2", "accuracy",
+    )
+
+
+def quoted_line(cells: str = "cells") -> F.Column:
+    """One CSV line with every field quoted and quotes doubled; nulls as empty fields."""
+    quoted = F.transform(
+        cells, lambda c: F.concat(F.lit('"'), F.replace(F.coalesce(c, F.lit("")), F.lit('"'), F.lit('""')), F.lit('"'))
+    )
+    return F.array_join(quoted, ",")
+
+
+def download_goods_operations(
+    spark: SparkSession, files: DataFrame, specs: DataFrame, out_dir: str, category: str = "C15"
+) -> DataFrame:
+    """Download-only job for a category with a time position but no column list.
+
+    Each slice is parsed under its own file header, ordered by the time cell (written
+    canonically) and saved as one UTF-8 CSV per slice: the header, then every record
+    with all fields quoted. Returns the written lines with their 1-based place.
+    """
+    parts = header_checked_parts(files, specs, category)
+    parts = parts.withColumn("accuracy", F.coalesce("accuracy", F.lit("seconds")))
+    records, _, _ = load_slices(parts)
+    timing = specs.select("category", "time_col", F.coalesce("accuracy", F.lit("seconds")).alias("accuracy"))
+    cleaned = canonical_cells(records.join(F.broadcast(timing), "category"))
+    header = parts.groupBy(*E.SLICE).agg(F.min_by("header", "part_no").alias("line"))
+    lines = header.select(*E.SLICE, F.lit(1).alias("line_no"), "line").unionByName(
+        cleaned.select(*E.SLICE, (F.col("load_pos") + 1).alias("line_no"), quoted_line("cells").alias("line"))
+    )
+    (
+        lines.repartition("span", "period")
+        .sortWithinPartitions("span", "period", "line_no")
+        .select("span", "period", "line")
+        .write.partitionBy("span", "period")
+        .text(f"{out_dir}/category={category}")
+    )
+    return lines
+
+
+def run_download_goods_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = E.read_export_files(spark, data_dir)
+    out_dir = run_dir(spark, "goods_operations")
+    return download_goods_operations(spark, files, read_specs(spark, data_dir), out_dir)

@@ -9,8 +9,10 @@ a date). Jobs never delete rows one by one; they replace whole partitions:
    while reading it, and means a failure before the commit leaves the table untouched.
 2. *Commit*: ``INSERT OVERWRITE ... PARTITION (p)`` in dynamic mode replaces every
    partition that has staged rows; each requested partition without staged rows is
-   overwritten statically with no rows, which empties it, and its catalog entry is
-   dropped.
+   overwritten statically with no rows, which removes its folder.
+
+Partitions are not tracked in the catalog; they are the table folder's
+``column=value`` sub-folders, so a new session can reopen a table from its folder.
 
 Every step is a pure function of the staged rows and the requested partitions, so a
 commit that is repeated after a failure ends in the same state. The protocol assumes a
@@ -89,12 +91,14 @@ class PartitionedTable:
         parts = ", ".join(quote(c) for c in self.partition_cols)
         partitioned = f"PARTITIONED BY ({parts}) " if self.partition_cols else ""
         location = self.location.replace("'", "\\'")
-        self.spark.sql(
-            f"CREATE TABLE {self.ident} ({cols}) USING parquet {partitioned}LOCATION '{location}'"
-        )
-        if self.partition_cols and path_exists(self.spark, self.location):
-            # Pick up partitions already on disk, e.g. when a new session reopens the table.
-            self.spark.sql(f"ALTER TABLE {self.ident} RECOVER PARTITIONS")
+        # Partitions are found by listing the folder rather than kept in the catalog:
+        # a daily table gains a partition per day, and catalog bookkeeping per
+        # partition would dominate small commits. It also lets any session reopen the
+        # table from its folder alone.
+        with _session_conf(self.spark, "spark.sql.hive.manageFilesourcePartitions", "false"):
+            self.spark.sql(
+                f"CREATE TABLE {self.ident} ({cols}) USING parquet {partitioned}LOCATION '{location}'"
+            )
         return self
 
     @property
@@ -105,23 +109,34 @@ class PartitionedTable:
     def columns(self) -> list[str]:
         return self.spark.table(self.ident).columns
 
-    def read(self) -> DataFrame:
-        return self.spark.table(self.ident)
-
     def partition_values(self) -> list[tuple]:
-        """Partition values recorded in the catalog, one tuple per partition."""
-        if not self.partition_cols:
+        """Values of every partition folder holding data files, one tuple per partition."""
+        if not self.partition_cols or not path_exists(self.spark, self.location):
             return []
-        rows = self.spark.sql(f"SHOW PARTITIONS {self.ident}").collect()
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(self.location + "/*" * len(self.partition_cols))
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         out = []
-        for (spec,) in rows:
-            values = []
-            for piece in spec.split("/"):
-                _, _, raw = piece.partition("=")
-                values.append(_unescape(raw))
-            out.append(tuple(values))
+        for status in fs.globStatus(pattern) or []:
+            if not status.isDirectory():
+                continue
+            path = status.getPath()
+            names = []
+            for _ in self.partition_cols:
+                names.append(path.getName())
+                path = path.getParent()
+            names.reverse()
+            if any(n.startswith(("_", ".")) or "=" not in n for n in names):
+                continue
+            if not any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(status.getPath())):
+                continue
+            out.append(tuple(_unescape(n.partition("=")[2]) for n in names))
         return out
 
+    def read(self) -> DataFrame:
+        self.spark.catalog.refreshTable(self.ident)
+        return self.spark.table(self.ident)
+
     def _aligned(self, df: DataFrame) -> DataFrame:
         return df.select(*[F.col(quote(c)).cast(f.dataType) for c, f in zip(self.columns, self.schema.fields)])
 
@@ -182,7 +197,7 @@ class PartitionedTable:
     PARTITION_DROP_LIMIT = 8
 
     def empty_partitions(self, partitions: Iterable[tuple]) -> None:
-        """Remove every row of the given partitions and their catalog entries.
+        """Remove every row of the given partitions.
 
         A few partitions are emptied one by one with a static ``INSERT OVERWRITE`` of no
         rows. Many (the first retention after a long backfill) would mean many small
@@ -191,9 +206,8 @@ class PartitionedTable:
         partitions = sorted({tuple(str(v) for v in p) for p in partitions})
         if not partitions:
             return
-        known = set(self.partition_values())
         if len(partitions) > self.PARTITION_DROP_LIMIT:
-            self._rewrite_without(partitions, known)
+            self._rewrite_without(partitions)
             return
         schema = self.schema
         data_fields = [f for f in schema.fields if f.name not in self.partition_cols]
@@ -205,8 +219,6 @@ class PartitionedTable:
             self.spark.sql(
                 f"INSERT OVERWRITE TABLE {self.ident} PARTITION ({spec}) SELECT {select} WHERE false"
             )
-            if values in known:
-                self.spark.sql(f"ALTER TABLE {self.ident} DROP IF EXISTS PARTITION ({spec})")
 
     def _spec(self, values: tuple) -> str:
         schema = self.schema
@@ -215,7 +227,7 @@ class PartitionedTable:
             for c, v in zip(self.partition_cols, values)
         )
 
-    def _rewrite_without(self, partitions: list[tuple], known: set) -> None:
+    def _rewrite_without(self, partitions: list[tuple]) -> None:
         drop = F.lit(False)
         for values in partitions:
             match = F.lit(True)
@@ -227,11 +239,6 @@ class PartitionedTable:
         staged.createOrReplaceTempView(view)
         self.spark.sql(f"INSERT OVERWRITE TABLE {self.ident} SELECT * FROM {view}")
         self.spark.catalog.dropTempView(view)
-        remaining = set(self.partition_values())
-        gone = [p for p in partitions if p in remaining]
-        if gone:
-            specs = ", ".join(f"PARTITION ({self._spec(p)})" for p in gone)
-            self.spark.sql(f"ALTER TABLE {self.ident} DROP IF EXISTS {specs}")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

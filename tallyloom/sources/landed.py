@@ -80,6 +80,13 @@ def latest_snapshots(df: DataFrame, slice_cols=SLICE) -> DataFrame:
     return df.groupBy(*slice_cols).agg(F.max("snapshot").alias("snapshot"))
 
 
+def first_fetch_records(df: DataFrame, slice_cols=SLICE, position=POSITION) -> DataFrame:
+    """Records of each slice's lowest snapshot (what its first fetch delivered)."""
+    first = df.groupBy(*slice_cols).agg(F.min("snapshot").alias("snapshot"))
+    keep = df.join(checked_broadcast(first), [*slice_cols, "snapshot"], "left_semi")
+    return distinct_records(keep, position)
+
+
 def current_records(df: DataFrame, slice_cols=SLICE, position=POSITION) -> DataFrame:
     """Records of each slice's highest snapshot, copies counted once.
 
