@@ -46,8 +46,9 @@ def stage_parts(spark: SparkSession, files: DataFrame, specs: DataFrame, root: s
     decoding the raw bytes again; the staged copy also survives lost executors.
     """
     path = f"{root}/_parts"
-    checked_parts(files, specs).write.parquet(path)
-    return spark.read.parquet(path)
+    parts = checked_parts(files, specs)
+    parts.write.parquet(path)
+    return spark.read.schema(parts.schema).parquet(path)
 
 
 def load_slices(parts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -90,7 +91,7 @@ def commit_load(
     """
     staged_path = f"{root}/_staged_load"
     records.write.partitionBy("category").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    staged = spark.read.schema(records.schema).parquet(staged_path)
     quarantined.write.mode("append").parquet(f"{root}/_quarantine")
     # One row per slice fetch, loaded or quarantined: bounded by categories times periods.
     failed = quarantined.select("category", "span", "period")
@@ -152,8 +153,9 @@ def download_slices(spark: SparkSession, records: DataFrame, specs: DataFrame, o
         F.broadcast(specs.select("category", "time_col", "accuracy")), "category"
     )
     staged_path = f"{out_dir}/_staged_records"
-    canonical_cells(with_spec).write.partitionBy("category").parquet(staged_path)
-    cleaned = spark.read.parquet(staged_path)
+    cleaned = canonical_cells(with_spec)
+    cleaned.write.partitionBy("category").parquet(staged_path)
+    cleaned = spark.read.schema(cleaned.schema).parquet(staged_path)
     present = [r["category"] for r in cleaned.select("category").distinct().collect()]
     written = []
     for category in sorted(present):

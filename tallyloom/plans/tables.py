@@ -158,8 +158,9 @@ class PartitionedTable:
     def stage(self, df: DataFrame) -> DataFrame:
         """Write ``df`` to a fresh staging folder and return it read back."""
         path = run_dir(self.spark, "staging")
-        self._aligned(df).write.parquet(path)
-        return self.spark.read.parquet(path)
+        aligned = self._aligned(df)
+        aligned.write.parquet(path)
+        return self.spark.read.schema(aligned.schema).parquet(path)
 
     def _staged_partitions(self, staged: DataFrame) -> set[tuple]:
         # One row per partition the staged rows touch.
