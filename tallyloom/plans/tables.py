@@ -140,9 +140,21 @@ class PartitionedTable:
     def _aligned(self, df: DataFrame) -> DataFrame:
         return df.select(*[F.col(quote(c)).cast(f.dataType) for c, f in zip(self.columns, self.schema.fields)])
 
+    def _balanced(self, df: DataFrame) -> DataFrame:
+        """Group rows by partition before a partitioned write.
+
+        Without this every task writes a file into every partition it holds rows for,
+        so a daily table gains tasks times days small files. ``REBALANCE`` shuffles by
+        the partition columns, and adaptive execution splits a partition holding a
+        hot key across several tasks and merges small ones.
+        """
+        if not self.partition_cols:
+            return df
+        return df.hint("rebalance", *self.partition_cols)
+
     def append(self, df: DataFrame) -> None:
         """Append rows as they are; duplicates are kept."""
-        self._aligned(df).write.insertInto(self.ident, overwrite=False)
+        self._balanced(self._aligned(df)).write.insertInto(self.ident, overwrite=False)
 
     def replace_where(self, new_rows: DataFrame, match) -> None:
         """Replace every existing partition ``match(values)`` accepts, plus those of ``new_rows``.
@@ -186,10 +198,10 @@ class PartitionedTable:
             view = f"staged_{uuid.uuid4().hex[:10]}"
             staged.createOrReplaceTempView(view)
             with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+                cols = ", ".join(quote(c) for c in self.partition_cols)
                 self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {self.ident} "
-                    f"PARTITION ({', '.join(quote(c) for c in self.partition_cols)}) "
-                    f"SELECT * FROM {view}"
+                    f"INSERT OVERWRITE TABLE {self.ident} PARTITION ({cols}) "
+                    f"SELECT /*+ REBALANCE({cols}) */ * FROM {view}"
                 )
             self.spark.catalog.dropTempView(view)
         self.empty_partitions(sorted(requested - present))
@@ -238,7 +250,8 @@ class PartitionedTable:
         staged = self.stage(self.read().where(~drop))
         view = f"kept_{uuid.uuid4().hex[:10]}"
         staged.createOrReplaceTempView(view)
-        self.spark.sql(f"INSERT OVERWRITE TABLE {self.ident} SELECT * FROM {view}")
+        rebalance = f"/*+ REBALANCE({', '.join(quote(c) for c in self.partition_cols)}) */ " if self.partition_cols else ""
+        self.spark.sql(f"INSERT OVERWRITE TABLE {self.ident} SELECT {rebalance}* FROM {view}")
         self.spark.catalog.dropTempView(view)
 
 
