@@ -14,7 +14,8 @@ days from their day slices, so every day is covered exactly once.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,6 +146,13 @@ class CommitLog:
 
 # ---- jobs ----------------------------------------------------------------------------------
 
+def per_table(tables: Sequence[str], load: Callable[[str], PartitionedTable]) -> dict[str, PartitionedTable]:
+    """Run independent per-table loads as concurrent Spark jobs; each commits on its own."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        futures = {t: pool.submit(load, t) for t in tables}
+        return {t: f.result() for t, f in futures.items()}
+
+
 ROUTED_OUTPUT = ["source", "target_table", "span", "period", "snapshot", "part_no", "row_no", "time_text", "event_time"]
 
 
@@ -161,12 +169,13 @@ def append_yesterday(
     """Load yesterday's day slice of each table into its year or quarter tables."""
     yesterday = (_date(as_of) - dt.timedelta(days=1)).isoformat()
     specs = load_specs(spark, data_dir)
-    out = {}
-    for source in tables:
+
+    def load(source: str) -> PartitionedTable:
         spec = specs[LANDED_TABLES[source].category]
         slices = day_slices(spark, yesterday, yesterday)
-        out[source] = load_routed(spark, data_dir, source, slices, root, spec.display_name, spec.route)
-    return out
+        return load_routed(spark, data_dir, source, slices, root, spec.display_name, spec.route)
+
+    return per_table(tables, load)
 
 
 def run_append_yesterday(spark: SparkSession, data_dir: str, as_of="2024-04-20") -> DataFrame:
@@ -194,8 +203,8 @@ def backfill_all(
     as_of = _date(as_of)
     yesterday = as_of - dt.timedelta(days=1)
     specs = load_specs(spark, data_dir)
-    out = {}
-    for source in tables:
+
+    def load(source: str) -> PartitionedTable:
         spec = specs[LANDED_TABLES[source].category]
         if source == "ticket_lines":
             slices = day_slices(spark, as_of - dt.timedelta(days=ticket_days), yesterday)
@@ -204,8 +213,9 @@ def backfill_all(
             landed = read_landed(spark, data_dir, source)
             slices = covering_slices(landed, as_of.replace(month=1, day=1), yesterday, as_of)
             route = spec.route
-        out[source] = load_routed(spark, data_dir, source, slices, root, spec.display_name, route)
-    return out
+        return load_routed(spark, data_dir, source, slices, root, spec.display_name, route)
+
+    return per_table(tables, load)
 
 
 def run_backfill_all(spark: SparkSession, data_dir: str, as_of="2024-04-20") -> DataFrame:

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import contextlib
 import re
+import threading
 import uuid
 from collections.abc import Iterable, Sequence
 
@@ -46,17 +47,23 @@ def _literal(value, data_type: T.DataType) -> str:
     return f"'{text}'"
 
 
+# Jobs may commit from several threads (one per category); the session settings they
+# switch for one statement are shared, so switching them is serialized.
+_CONF_LOCK = threading.RLock()
+
+
 @contextlib.contextmanager
 def _session_conf(spark: SparkSession, key: str, value: str):
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if old is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
+    with _CONF_LOCK:
+        old = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            if old is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, old)
 
 
 class PartitionedTable:
@@ -227,11 +234,12 @@ class PartitionedTable:
         select = ", ".join(
             f"CAST(NULL AS {f.dataType.simpleString()}) AS {quote(f.name)}" for f in data_fields
         )
-        for values in partitions:
-            spec = self._spec(values)
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.ident} PARTITION ({spec}) SELECT {select} WHERE false"
-            )
+        with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+            for values in partitions:
+                spec = self._spec(values)
+                self.spark.sql(
+                    f"INSERT OVERWRITE TABLE {self.ident} PARTITION ({spec}) SELECT {select} WHERE false"
+                )
 
     def _spec(self, values: tuple) -> str:
         schema = self.schema
@@ -251,7 +259,8 @@ class PartitionedTable:
         view = f"kept_{uuid.uuid4().hex[:10]}"
         staged.createOrReplaceTempView(view)
         rebalance = f"/*+ REBALANCE({', '.join(quote(c) for c in self.partition_cols)}) */ " if self.partition_cols else ""
-        self.spark.sql(f"INSERT OVERWRITE TABLE {self.ident} SELECT {rebalance}* FROM {view}")
+        with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+            self.spark.sql(f"INSERT OVERWRITE TABLE {self.ident} SELECT {rebalance}* FROM {view}")
         self.spark.catalog.dropTempView(view)
 
 

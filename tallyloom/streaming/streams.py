@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +78,7 @@ def merge_ticket_snapshots(table: PartitionedTable):
 
 
 def stream_ticket_snapshots(
-    spark: SparkSession, source_dir: str, table: PartitionedTable, checkpoint: str, files_per_batch: int = 64
+    spark: SparkSession, source_dir: str, table: PartitionedTable, checkpoint: str, files_per_batch: int = 1000
 ) -> StreamingQuery:
     """Process every ticket snapshot file landed in ``source_dir`` not yet seen."""
     schema = table.read().drop("event_time", "business_date").schema
@@ -121,7 +122,7 @@ def append_once(table: PartitionedTable, source: str, display_name: str, route:
 
 def stream_daily_slices(
     spark: SparkSession, source_dir: str, table: PartitionedTable, checkpoint: str,
-    source: str, display_name: str, route: str, files_per_batch: int = 64,
+    source: str, display_name: str, route: str, files_per_batch: int = 1000,
 ) -> StreamingQuery:
     """Append every day slice file landed in ``source_dir`` once to its year or quarter table."""
     schema = table.read().drop("event_time", "business_date", "target_table").schema
@@ -131,7 +132,7 @@ def stream_daily_slices(
 
 # ---- raw export parts ---------------------------------------------------------------------------
 
-def ingest_exports(landing_dir: str, specs: DataFrame, table_for):
+def ingest_exports(landing_dir: str, specs: DataFrame, table_for, staging_root: str):
     """``foreachBatch`` handler: reload every slice whose files arrived in the batch.
 
     A slice's parts can arrive in different batches, so each touched slice is parsed
@@ -147,20 +148,28 @@ def ingest_exports(landing_dir: str, specs: DataFrame, table_for):
         spark = batch.sparkSession
         landed = spark.read.parquet(landing_dir).join(F.broadcast(touched), slice_cols, "left_semi")
         records, _, _ = load_slices(checked_parts(landed, specs))
+        # Parse the batch's slices once; each category then commits from the staged rows.
+        staged_path = f"{staging_root}/batch={batch_id}-{uuid.uuid4().hex[:8]}"
+        records.select(*LOAD_COLUMNS).write.partitionBy("category").parquet(staged_path)
+        staged = spark.read.schema(records.select(*LOAD_COLUMNS).schema).parquet(staged_path)
         by_category: dict[str, list[tuple]] = {}
         for category, span, period in _touched(touched, slice_cols):
             by_category.setdefault(category, []).append((span, period))
         for category, slices in sorted(by_category.items()):
-            rows = records.where(F.col("category") == category).select(*LOAD_COLUMNS)
+            rows = staged.where(F.col("category") == category).select(*LOAD_COLUMNS)
             table_for(category).replace_partitions(rows, slices)
 
     return handle
 
 
 def stream_exports(
-    spark: SparkSession, landing_dir: str, specs: DataFrame, table_for, checkpoint: str, files_per_batch: int = 16
+    spark: SparkSession, landing_dir: str, specs: DataFrame, table_for, checkpoint: str, files_per_batch: int = 1000
 ) -> StreamingQuery:
-    """Ingest raw export parts landed in ``landing_dir``, by landing order."""
+    """Ingest raw export parts landed in ``landing_dir``, by landing order.
+
+    Parsed batches are staged next to the checkpoint before they are committed.
+    """
     schema = spark.read.parquet(landing_dir).schema
     stream = _file_stream(spark, landing_dir, schema, files_per_batch)
-    return _run(stream, ingest_exports(landing_dir, specs, table_for), checkpoint)
+    handler = ingest_exports(landing_dir, specs, table_for, checkpoint.rstrip("/") + "_staging")
+    return _run(stream, handler, checkpoint)
