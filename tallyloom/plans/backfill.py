@@ -87,10 +87,13 @@ def routed_table_for(spark: SparkSession, root: str, source: str, schema) -> Par
     return PartitionedTable(spark, ident, f"{root}/{source}", ROUTED_PARTITIONS).create(schema)
 
 
-def commit_slices(table: PartitionedTable, rows: DataFrame, slices: Sequence[tuple[str, str]]) -> None:
+def commit_slices(
+    table: PartitionedTable, rows: DataFrame, slices: Sequence[tuple[str, str]], staged: bool = False,
+    present: set[tuple] | None = None,
+) -> None:
     """Replace the given slices in every target table of ``table``."""
     wanted = {(str(s), str(p)) for s, p in slices}
-    table.replace_where(rows, lambda values: (values[1], values[2]) in wanted)
+    table.replace_where(rows, lambda values: (values[1], values[2]) in wanted, staged, present)
 
 
 def load_routed(
@@ -110,11 +113,19 @@ def load_routed(
         commit_slices(target, rows, requested)
         return target
     log = CommitLog(spark, f"{root}/_committed/{table}")
-    for span, period in requested:
-        if log.done(span, period):
-            continue
-        one = rows.where((F.col("span") == span) & (F.col("period") == period))
-        commit_slices(target, one, [(span, period)])
+    todo = [(s, p) for s, p in requested if not log.done(s, p)]
+    if not todo:
+        return target
+    # Parse the remaining slices once; each commit then reads one slice of the staged copy.
+    staged_path = run_dir(spark, "staging")
+    rows.write.partitionBy("span", "period").parquet(staged_path)
+    staged = spark.read.schema(rows.schema).parquet(staged_path)
+    # One row per (target table, slice) pair: bounded by the slices requested.
+    pairs = staged.select(*ROUTED_PARTITIONS).distinct().collect()
+    for span, period in todo:
+        one = staged.where((F.col("span") == span) & (F.col("period") == period))
+        present = {tuple(str(v) for v in r) for r in pairs if (r["span"], r["period"]) == (span, period)}
+        commit_slices(target, one, [(span, period)], staged=True, present=present)
         log.mark(span, period)
     return target
 

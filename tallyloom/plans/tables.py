@@ -163,15 +163,21 @@ class PartitionedTable:
         """Append rows as they are; duplicates are kept."""
         self._balanced(self._aligned(df)).write.insertInto(self.ident, overwrite=False)
 
-    def replace_where(self, new_rows: DataFrame, match) -> None:
+    def replace_where(
+        self, new_rows: DataFrame, match, staged: bool = False, present: set[tuple] | None = None
+    ) -> None:
         """Replace every existing partition ``match(values)`` accepts, plus those of ``new_rows``.
 
         For tables partitioned by target table and slice: replacing a slice means
         replacing it in whichever target tables it landed before and lands now.
+        ``staged`` says ``new_rows`` already come from a staged copy that does not read
+        this table, so they need no second staging; ``present`` may then name the
+        partitions those rows fall in, when the caller already knows them.
         """
         existing = {p for p in self.partition_values() if match(p)}
-        staged = self.stage(new_rows)
-        present = self._staged_partitions(staged)
+        staged = self._aligned(new_rows) if staged else self.stage(new_rows)
+        if present is None:
+            present = self._staged_partitions(staged)
         self._commit_staged(staged, present, existing | present)
 
     def stage(self, df: DataFrame) -> DataFrame:
