@@ -18,7 +18,7 @@ from tallyloom.sources.landed import (
     load_records,
     read_landed,
 )
-from tallyloom.sources.store import cell_text, cells, read_stored
+from tallyloom.sources.store import first_piece, read_stored
 
 ALL_TABLES = tuple(LANDED_TABLES)
 SALES_TABLES = ("ticket_lines", "concession_lines", "card_topups", "coupon_redemptions", "stock_moves")
@@ -248,7 +248,7 @@ def verify_store_sync(landed: DataFrame, stored: DataFrame) -> DataFrame:
 
 def run_verify_store_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = load_current(spark, data_dir, "ticket_lines").select("ticket_no")
-    stored = read_stored(spark, data_dir).select(cell_text(cells("fields"), "票号").alias("ticket_no"))
+    stored = read_stored(spark, data_dir).select(first_piece("票号").alias("ticket_no"))
     return verify_store_sync(landed, stored)
 
 
