@@ -87,6 +87,8 @@ def _specs(spark):
     )
 
 
+# A made-up three-column top-up export in two parts: comments, a title, quoted commas,
+# doubled quotes, a quoted line break, an extra field, a short row and an unreadable time.
 PART0 = "#导出说明\r\n充值明细\r\n充值/续费日期,订单号,充值金额\r\n2024-01-02 10:00:00,\"A,1\",100.00\r\n#小计\r\n2024-01-02 09:00:00,007,50,EXTRA\r\nbad,A3\r\n"
 PART1 = "充值明细\n充值/续费日期,订单号,充值金额\n2024-1-2 8:05:00,\"甲\"\"乙\n丙\",\n2024-01-02 10:00:00,\"A,1\",100.00\n"
 
@@ -96,7 +98,7 @@ def _load(spark, parts):
     return records.orderBy("load_pos").collect(), quarantined.collect()
 
 
-def test_messy_export_round(spark):
+def test_messy_export_parts(spark):
     rows, quarantined = _load(spark, [(0, PART0.encode("gbk")), (1, PART1.encode("gbk"))])
     assert not quarantined
     got = [(r["part_no"], r["record_no"], list(r["cells"]), r["event_time"], r["load_pos"]) for r in rows]
@@ -119,6 +121,7 @@ def test_header_only_part_gives_no_rows(spark):
     [
         ("只有一行\n".encode("gbk"), "too_short"),
         ("标题\n充值/续费日期,订单号\n2024-01-02 10:00:00,A\n".encode("gbk"), "header_mismatch"),
+        # Deliberately corrupted: a lone GBK lead byte at the end of the file.
         (PART0.encode("gbk") + b"\x81", "bad_encoding"),
     ],
 )
