@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from pyspark.sql import functions as F
 # date lists are bounded by the calendar, far below this.
 BROADCAST_ROW_LIMIT = 2_000_000
 
+_checked: list[DataFrame] = []
+_lock = threading.Lock()
+
 
 def checked_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``small`` for broadcast once its row count is checked.
@@ -16,8 +21,23 @@ def checked_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> Dat
     The side is cached and counted first. Within ``limit`` rows it is broadcast, so the
     large side joins map-side without a shuffle; beyond it the side is returned
     unmarked and Spark plans a shuffle join (AQE may still broadcast it at run time).
+    Cached sides are released by ``release_checked``.
     """
     small = small.cache()
+    with _lock:
+        _checked.append(small)
     if small.count() <= limit:
         return F.broadcast(small)
     return small
+
+
+def release_checked() -> None:
+    """Unpersist the small sides cached so far.
+
+    Long-running callers (stream batches) call this after each commit. A plan that
+    still refers to a released side recomputes it, so releasing early is safe.
+    """
+    with _lock:
+        done, _checked[:] = list(_checked), []
+    for df in done:
+        df.unpersist()
