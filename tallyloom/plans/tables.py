@@ -27,7 +27,7 @@ import threading
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,12 +117,14 @@ class PartitionedTable:
         return self.spark.table(self.ident).columns
 
     def partition_values(self) -> list[tuple]:
-        """Values of every partition folder holding data files, one tuple per partition."""
+        """Values of every partition folder, one tuple per partition."""
         if not self.partition_cols or not path_exists(self.spark, self.location):
             return []
         jvm = self.spark.sparkContext._jvm
         pattern = jvm.org.apache.hadoop.fs.Path(self.location + "/*" * len(self.partition_cols))
         fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        # Spark removes a partition's folder when it overwrites it with no rows, so
+        # every leaf folder that is left holds data.
         out = []
         for status in fs.globStatus(pattern) or []:
             if not status.isDirectory():
@@ -135,8 +137,6 @@ class PartitionedTable:
             names.reverse()
             if any(n.startswith(("_", ".")) or "=" not in n for n in names):
                 continue
-            if not any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(status.getPath())):
-                continue
             out.append(tuple(_unescape(n.partition("=")[2]) for n in names))
         return out
 
@@ -255,13 +255,7 @@ class PartitionedTable:
         )
 
     def _rewrite_without(self, partitions: list[tuple]) -> None:
-        drop = F.lit(False)
-        for values in partitions:
-            match = F.lit(True)
-            for c, v in zip(self.partition_cols, values):
-                match = match & (F.col(quote(c)).cast("string") == F.lit(v))
-            drop = drop | match
-        staged = self.stage(self.read().where(~drop))
+        staged = self.stage(self.read().where(~partition_filter(self.partition_cols, partitions)))
         view = f"kept_{uuid.uuid4().hex[:10]}"
         staged.createOrReplaceTempView(view)
         rebalance = f"/*+ REBALANCE({', '.join(quote(c) for c in self.partition_cols)}) */ " if self.partition_cols else ""
@@ -270,6 +264,22 @@ class PartitionedTable:
         self.spark.catalog.dropTempView(view)
 
 
+_KEY_SEPARATOR = "\u0001"
+
+
+def partition_filter(cols: Sequence[str], values: Iterable[tuple]) -> Column:
+    """Rows whose partition values are one of ``values``, as a single ``isin``.
+
+    The key joins only partition columns, so Spark still prunes partitions, and the
+    expression stays one hashed set lookup however many partitions are listed.
+    """
+    keys = sorted({_KEY_SEPARATOR.join(str(v) for v in p) for p in values})
+    if not keys:
+        return F.lit(False)
+    key = F.concat_ws(_KEY_SEPARATOR, *[F.col(quote(c)).cast("string") for c in cols])
+    return key.isin(*keys)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its Hadoop file system."""
     jvm = spark.sparkContext._jvm

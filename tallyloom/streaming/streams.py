@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyloom.functions.naming import routed_table
 from tallyloom.operators.joins import release_checked
 from tallyloom.plans.loads import LOAD_COLUMNS, checked_parts, load_slices
-from tallyloom.plans.tables import PartitionedTable
+from tallyloom.plans.tables import PartitionedTable, partition_filter
 from tallyloom.sources.landed import (
     LANDED_TABLES,
     POSITION,
@@ -32,13 +32,7 @@ def _touched(batch: DataFrame, cols) -> set[tuple]:
 
 
 def _matching(table: PartitionedTable, cols, wanted: set[tuple]) -> DataFrame:
-    cond = F.lit(False)
-    for values in wanted:
-        one = F.lit(True)
-        for c, v in zip(cols, values):
-            one = one & (F.col(c).cast("string") == F.lit(v))
-        cond = cond | one
-    return table.read().where(cond)
+    return table.read().where(partition_filter(cols, wanted))
 
 
 def _file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
@@ -114,8 +108,7 @@ def append_once(table: PartitionedTable, source: str, display_name: str, route:
         slices = _touched(incoming, ["span", "period"])
         if not slices:
             return
-        stored = table.read()
-        stored = stored.where(F.struct("span", "period").isin(*[F.struct(F.lit(s), F.lit(p)) for s, p in slices]))
+        stored = table.read().where(partition_filter(["span", "period"], slices))
         merged = distinct_records(stored.unionByName(incoming.select(*stored.columns)), POSITION)
         table.replace_where(merged, lambda values: (values[1], values[2]) in slices)
         release_checked()
