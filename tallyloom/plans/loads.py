@@ -14,6 +14,8 @@ are listed in the quarantine with the reason).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,10 +86,11 @@ def category_table(spark: SparkSession, root: str, category: str, schema) -> Par
 def commit_load(
     spark: SparkSession, records: DataFrame, loaded: DataFrame, quarantined: DataFrame, root: str
 ) -> dict[str, PartitionedTable]:
-    """Write each category's records to its table, replacing every loaded slice.
+    """Write each category's records to its table, replacing every slice of the newest fetches.
 
-    The records are staged once under ``root``; each category then commits from the
-    staged copy, so the parse runs once however many categories there are.
+    The records are staged once under ``root``; the categories then commit
+    concurrently from the staged copy, so the parse runs once however many
+    categories there are.
     """
     staged_path = f"{root}/_staged_load"
     records.write.partitionBy("category").parquet(staged_path)
@@ -96,13 +99,23 @@ def commit_load(
     # One row per slice fetch, loaded or quarantined: bounded by categories times periods.
     failed = quarantined.select("category", "span", "period")
     slices = loaded.select("category", "span", "period").unionByName(failed).distinct().collect()
-    tables = {}
-    for category in sorted({r["category"] for r in slices}):
+    present = staged.select("category", "span", "period").distinct().collect()
+
+    def commit(category: str) -> PartitionedTable:
         rows = staged.where(F.col("category") == category).select(*LOAD_COLUMNS)
         table = category_table(spark, root, category, rows.schema)
-        table.replace_partitions(rows, [(r["span"], r["period"]) for r in slices if r["category"] == category])
-        tables[category] = table
-    return tables
+        table.replace_partitions(
+            rows,
+            [(r["span"], r["period"]) for r in slices if r["category"] == category],
+            staged=True,
+            present={(r["span"], r["period"]) for r in present if r["category"] == category},
+        )
+        return table
+
+    categories = sorted({r["category"] for r in slices})
+    with ThreadPoolExecutor(max_workers=max(1, len(categories))) as pool:
+        futures = {c: pool.submit(commit, c) for c in categories}
+        return {c: f.result() for c, f in futures.items()}
 
 
 def run_load_slices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,9 +169,9 @@ def download_slices(spark: SparkSession, records: DataFrame, specs: DataFrame, o
     cleaned = canonical_cells(with_spec)
     cleaned.write.partitionBy("category").parquet(staged_path)
     cleaned = spark.read.schema(cleaned.schema).parquet(staged_path)
-    present = [r["category"] for r in cleaned.select("category").distinct().collect()]
-    written = []
-    for category in sorted(present):
+    present = sorted(r["category"] for r in cleaned.select("category").distinct().collect())
+
+    def write(category: str) -> str:
         names = list(spec_rows[category]["columns"])
         rows = cleaned.where(F.col("category") == category)
         cols = [F.try_element_at("cells", F.lit(i + 1)).alias(n) for i, n in enumerate(names)]
@@ -171,8 +184,11 @@ def download_slices(spark: SparkSession, records: DataFrame, specs: DataFrame, o
             .partitionBy("span", "period")
             .csv(f"{out_dir}/category={category}")
         )
-        written.append(category)
-    return written
+        return category
+
+    # Each category has its own header, so each is its own write; they run concurrently.
+    with ThreadPoolExecutor(max_workers=max(1, len(present))) as pool:
+        return list(pool.map(write, present))
 
 
 def read_back_csv(spark: SparkSession, out_dir: str, categories: list[str]) -> DataFrame:

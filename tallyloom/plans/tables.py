@@ -192,15 +192,20 @@ class PartitionedTable:
         rows = staged.select(*self.partition_cols).distinct().collect()
         return {tuple(str(v) for v in r) for r in rows}
 
-    def replace_partitions(self, new_rows: DataFrame, partitions: Iterable[tuple]) -> None:
+    def replace_partitions(
+        self, new_rows: DataFrame, partitions: Iterable[tuple], staged: bool = False,
+        present: set[tuple] | None = None,
+    ) -> None:
         """Make each partition in ``partitions`` hold exactly its rows in ``new_rows``.
 
         ``new_rows`` must only hold rows of the requested partitions. Partitions outside
         the request are left alone; requested partitions without new rows end empty.
+        ``staged`` and ``present`` are as for ``replace_where``.
         """
         requested = {tuple(str(v) for v in p) for p in partitions}
-        staged = self.stage(new_rows)
-        present = self._staged_partitions(staged)
+        staged = self._aligned(new_rows) if staged else self.stage(new_rows)
+        if present is None:
+            present = self._staged_partitions(staged)
         stray = present - requested
         if stray:
             raise ValueError(f"staged rows fall outside the requested partitions: {sorted(stray)[:5]}")
