@@ -7,13 +7,13 @@ splits a hot group across many tasks, and then repairs the per-partition row cou
 with a small table of per-partition offsets:
 
 1. ``orderBy(group, order)`` range-partitions and sorts; ``monotonically_increasing_id``
-   then increases along the order, by one inside each partition.
+   then increases along the order, by one inside each partition. The result is
+   written once to the shared folder so that every later use sees the same ids.
 2. A map-side-combined aggregate gives, per (partition, group), its first id and row
    count: at most one row per partition plus one per group boundary.
 3. A window over that small table adds the counts of earlier partitions of the same
    group; the offsets join back as a broadcast.
 
-Both uses of the sorted rows come from one plan, so Spark reuses the one exchange.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions import duck
+from tallyloom.session import run_dir
 from tallyloom.sources.landed import load_current, load_records
 from tallyloom.sources.store import TICKET_TABLE, read_stored
 
@@ -41,6 +42,16 @@ def number_within(
     group = list(group)
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
     ided = df.orderBy(*keys).withColumn(_ID, F.monotonically_increasing_id())
+    # The ids depend on how the sorted rows are split into partitions, and adaptive
+    # execution may split them differently for each consumer of the sort. Both
+    # consumers (the offsets and the final join) must see the same ids, so the rows are
+    # written once as Parquet under the shared folder, which also survives lost
+    # executors. The id column carries its partition, so how the copy is read back
+    # does not matter. Callers should select the columns they need first.
+    spark = df.sparkSession
+    path = run_dir(spark, "numbering")
+    ided.write.parquet(path)
+    ided = spark.read.schema(ided.schema).parquet(path)
     ided = ided.withColumn(_PART, F.shiftright(F.col(_ID), 33))
     counts = ided.groupBy(_PART, *group).agg(
         F.min(_ID).alias(_FIRST), F.count(F.lit(1)).alias("__n")
@@ -68,7 +79,8 @@ def order_by_time(records: DataFrame, slice_cols=("span", "period", "snapshot"))
 
 
 def run_order_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = order_by_time(load_records(spark, data_dir, "ticket_lines"))
+    records = load_records(spark, data_dir, "ticket_lines")
+    rows = order_by_time(records.select("span", "period", "snapshot", "part_no", "row_no", "event_time"))
     return rows.select("span", "period", "snapshot", "part_no", "row_no", "event_time", "pos")
 
 
@@ -109,7 +121,8 @@ def batch_payloads(batched: DataFrame, group=("period",), fields: Sequence[str]
 
 
 def run_batch_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = batch_records(load_current(spark, data_dir, "ticket_lines"))
+    current = load_current(spark, data_dir, "ticket_lines")
+    rows = batch_records(current.select("period", "snapshot", "part_no", "row_no", "ticket_no", "event_time"))
     return rows.select("period", "snapshot", "part_no", "row_no", "ticket_no", "batch_no", "batch_pos")
 
 
