@@ -236,3 +236,21 @@ def test_scan_and_union_requests(spark):
     with pytest.raises(ValueError):
         union_slices([a, spark.createDataFrame([(1,)], "y int")])
     assert union_slices([a, a]).count() == 2
+
+
+def test_number_within_under_adaptive_coalescing(spark):
+    # Many shuffle partitions on little data make adaptive execution coalesce the sort's
+    # output; the numbering must not depend on how it does so.
+    rows = [(f"g{i % 3}", (i * 7919) % 1000, i) for i in range(20000)]
+    df = spark.createDataFrame(rows, "g string, t int, k int")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        out = number_within(df, ["g"], [F.col("t").asc(), F.col("k").asc()]).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert len(out) == len(rows)
+    by_group = {}
+    for r in out:
+        by_group.setdefault(r["g"], []).append(r["pos"])
+    for g, positions in by_group.items():
+        assert sorted(positions) == list(range(1, len(positions) + 1)), g
