@@ -98,12 +98,14 @@ def commit_slices(
 
 def load_routed(
     spark: SparkSession, data_dir: str, table: str, slices: DataFrame, root: str,
-    display_name: str, route: str | None, per_slice: bool = False,
+    display_name: str, route: str | None, per_slice: bool = False, max_slices: int | None = None,
 ) -> PartitionedTable:
     """Load the requested slices of ``table`` into its routed table under ``root``.
 
     With ``per_slice`` every slice is its own commit, recorded in a commit log next to
-    the table; a restarted run skips the slices already committed.
+    the table; a restarted run skips the slices already committed. ``max_slices``
+    bounds how many new slices one run commits, so a long backfill can be spread over
+    several time-boxed runs.
     """
     rows = routed(slice_records(spark, data_dir, table, slices), display_name, route)
     target = routed_table_for(spark, root, table, rows.schema)
@@ -114,6 +116,8 @@ def load_routed(
         return target
     log = CommitLog(spark, f"{root}/_committed/{table}")
     todo = [(s, p) for s, p in requested if not log.done(s, p)]
+    if max_slices is not None:
+        todo = todo[:max_slices]
     if not todo:
         return target
     # Parse the remaining slices once; each commit then reads one slice of the staged copy.
@@ -237,14 +241,14 @@ def run_backfill_all(spark: SparkSession, data_dir: str, as_of="2024-04-20") ->
 
 def load_year_to_date(
     spark: SparkSession, data_dir: str, as_of, root: str, table: str = "concession_lines",
-    per_slice: bool = False,
+    per_slice: bool = False, max_slices: int | None = None,
 ) -> PartitionedTable | None:
     """Load 1 January to yesterday into the year tables; empty on 1 January."""
     as_of = _date(as_of)
     spec = load_specs(spark, data_dir)[LANDED_TABLES[table].category]
     landed = read_landed(spark, data_dir, table)
     slices = covering_slices(landed, as_of.replace(month=1, day=1), as_of - dt.timedelta(days=1), as_of)
-    return load_routed(spark, data_dir, table, slices, root, spec.display_name, "year", per_slice)
+    return load_routed(spark, data_dir, table, slices, root, spec.display_name, "year", per_slice, max_slices)
 
 
 YTD_COLUMNS = ["target_table", "order_no", "sale_time", "span", "period", "snapshot", "part_no", "row_no", "event_time"]
@@ -255,29 +259,10 @@ def run_load_year_to_date(spark: SparkSession, data_dir: str, as_of="2024-04-20"
     return table.read().select(*YTD_COLUMNS)
 
 
-class StopAfter(Exception):
-    """Raised to stop a backfill after a number of committed slices."""
-
-
-def run_resume_backfill(spark: SparkSession, data_dir: str, as_of="2024-04-20", stop_after: int = 3) -> DataFrame:
-    """A per-slice backfill stopped after ``stop_after`` commits, then run again to the end."""
+def run_resume_backfill(spark: SparkSession, data_dir: str, as_of="2024-04-20", first_run_slices: int = 3) -> DataFrame:
+    """A per-slice backfill stopped after ``first_run_slices`` commits, then run again to the end."""
     root = run_dir(spark, "resume_backfill")
-    original = CommitLog.mark
-    calls = {"n": 0}
-
-    def stopping_mark(self, span, period):
-        original(self, span, period)
-        calls["n"] += 1
-        if calls["n"] >= stop_after:
-            raise StopAfter(f"stopped after {calls['n']} slices")
-
-    CommitLog.mark = stopping_mark
-    try:
-        load_year_to_date(spark, data_dir, as_of, root, per_slice=True)
-    except StopAfter:
-        pass
-    finally:
-        CommitLog.mark = original
+    load_year_to_date(spark, data_dir, as_of, root, per_slice=True, max_slices=first_run_slices)
     table = load_year_to_date(spark, data_dir, as_of, root, per_slice=True)
     return table.read().select(*YTD_COLUMNS)
 

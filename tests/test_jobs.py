@@ -84,3 +84,14 @@ def test_results_do_not_depend_on_partition_count(spark, data_dir):
         counts.append(Counter(rows_of(run_order_by_time(spark, data_dir).collect())))
     spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert counts[0] == counts[1]
+
+
+def test_resumed_backfill_commits_each_slice_once(spark, data_dir):
+    root = run_dir(spark, "test_jobs")
+    partial = backfill.load_year_to_date(spark, data_dir, "2024-04-20", root, per_slice=True, max_slices=2)
+    first = partial.read().select("span", "period").distinct().count()
+    assert first <= 2
+    whole = backfill.load_year_to_date(spark, data_dir, "2024-04-20", root, per_slice=True)
+    again = backfill.load_year_to_date(spark, data_dir, "2024-04-20", root, per_slice=True)
+    once = backfill.load_year_to_date(spark, data_dir, "2024-04-20", run_dir(spark, "test_jobs"))
+    assert snapshot(whole) == snapshot(again) == snapshot(once)
