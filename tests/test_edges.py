@@ -254,3 +254,32 @@ def test_number_within_under_adaptive_coalescing(spark):
         by_group.setdefault(r["g"], []).append(r["pos"])
     for g, positions in by_group.items():
         assert sorted(positions) == list(range(1, len(positions) + 1)), g
+
+
+def test_head_and_tail_dates_of_empty_or_untimed_tables(spark):
+    from tallyloom.operators.filters import rows_at_head_date, rows_at_tail_date
+
+    empty = spark.createDataFrame([], "record_id string, event_time timestamp_ntz")
+    untimed = spark.createDataFrame([("r1", None), ("r2", None)], "record_id string, event_time timestamp_ntz")
+    for df in (empty, untimed):
+        assert rows_at_head_date(df).count() == 0
+        assert rows_at_tail_date(df).count() == 0
+    timed = spark.createDataFrame(
+        [("a", dt.datetime(2024, 1, 3, 23)), ("b", dt.datetime(2024, 1, 3, 1)), ("c", dt.datetime(2024, 1, 9)), ("d", None)],
+        "record_id string, event_time timestamp_ntz",
+    )
+    assert sorted(r["record_id"] for r in rows_at_head_date(timed).collect()) == ["a", "b"]
+    assert [r["record_id"] for r in rows_at_tail_date(timed).collect()] == ["c"]
+
+
+def test_slide_window_from_an_empty_table(spark):
+    from tallyloom.plans.windows import slide_window
+
+    schema = "v string, event_date date"
+    table = new_table(spark, "test", "window", spark.createDataFrame([], schema).schema, ["event_date"])
+    fresh = spark.createDataFrame([("x", dt.date(2024, 4, 19)), ("y", dt.date(2024, 4, 10))], schema)
+    slide_window(table, fresh, "2024-04-20")
+    assert [r["v"] for r in table.read().collect()] == ["x"]
+    table.append(spark.createDataFrame([("old", dt.date(2024, 4, 5)), ("mid", dt.date(2024, 4, 6))], schema))
+    slide_window(table, fresh, "2024-04-21")
+    assert sorted(r["v"] for r in table.read().collect()) == ["mid", "x"]
