@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions import duck, times
@@ -62,13 +62,16 @@ RELANDED_COPIES_SQL = " UNION ALL ".join(
 
 # ---- late arrivals ---------------------------------------------------------------------
 
+def is_late() -> Column:
+    """Whether a record of a day slice has a readable time on another day."""
+    return (F.col("span") == "day") & (F.to_date("event_time") != F.to_date("period", "yyyy-MM-dd"))
+
+
 def late_arrivals(records: DataFrame, source: str) -> DataFrame:
     """Timed day-slice records whose calendar event date is not the slice's date."""
     period_day = F.to_date("period", "yyyy-MM-dd")
     event_day = F.to_date("event_time")
-    rows = records.where((F.col("span") == "day") & F.col("event_time").isNotNull())
-    rows = rows.where(event_day != period_day)
-    return rows.select(
+    return records.where(is_late()).select(
         F.lit(source).alias("source"), "period", "snapshot", "part_no", "row_no",
         event_day.alias("event_date"), F.datediff(period_day, event_day).cast("int").alias("lag_days"),
     )
@@ -76,7 +79,7 @@ def late_arrivals(records: DataFrame, source: str) -> DataFrame:
 
 def run_late_arrivals(spark: SparkSession, data_dir: str, tables=SALES_TABLES) -> DataFrame:
     return _union(
-        late_arrivals(load_current(spark, data_dir, t, where=F.col("span") == "day"), t) for t in tables
+        late_arrivals(load_current(spark, data_dir, t, where=F.col("span") == "day", keep=lambda df: df.where(is_late())), t) for t in tables
     )
 
 
@@ -114,7 +117,7 @@ def quarantine_bad_times(records: DataFrame, source: str, time_column: str) -> D
 
 def run_quarantine_bad_times(spark: SparkSession, data_dir: str, tables=ALL_TABLES) -> DataFrame:
     return _union(
-        quarantine_bad_times(load_records(spark, data_dir, t), t, LANDED_TABLES[t].time_column)
+        quarantine_bad_times(load_records(spark, data_dir, t, keep=lambda df: df.where("event_time IS NULL")), t, LANDED_TABLES[t].time_column)
         for t in tables
     )
 

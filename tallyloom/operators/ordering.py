@@ -37,7 +37,7 @@ def number_within(
     """Add ``name``: the 1-based place of each row within ``group`` by ``order``.
 
     ``order`` must break every tie (end with a unique key) for a stable result.
-    ``group`` may be empty to number the whole frame.
+    ``group`` may be empty to number the whole frame; a null group value is a group too.
     """
     group = list(group)
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
@@ -61,9 +61,12 @@ def number_within(
     )
     offsets = counts.withColumn(_BEFORE, F.coalesce(F.sum("__n").over(w), F.lit(0))).drop("__n")
     # One row per (sort partition, group) pair: bounded by partitions plus groups.
-    joined = ided.join(F.broadcast(offsets), [_PART, *group], "inner")
+    keys = [_PART, *group]
+    offsets = offsets.toDF(*[f"__own_{i}" for i in range(len(keys))], _FIRST, _BEFORE)
+    same = [F.col(c).eqNullSafe(F.col(f"__own_{i}")) for i, c in enumerate(keys)]
+    joined = ided.join(F.broadcast(offsets), same, "inner")
     pos = F.col(_ID) - F.col(_FIRST) + F.col(_BEFORE) + F.lit(1)
-    return joined.withColumn(name, pos.cast("int")).drop(_ID, _PART, _FIRST, _BEFORE)
+    return joined.select(*df.columns, pos.alias(name))
 
 
 def time_order(event_time: str = "event_time", *tie_break: str) -> list[Column]:
@@ -75,7 +78,8 @@ def time_order(event_time: str = "event_time", *tie_break: str) -> list[Column]:
 
 def order_by_time(records: DataFrame, slice_cols=("span", "period", "snapshot")) -> DataFrame:
     """Number each slice fetch's records by event time, nulls first, then part and row."""
-    return number_within(records, slice_cols, time_order("event_time", "part_no", "row_no"), "pos")
+    placed = number_within(records, slice_cols, time_order("event_time", "part_no", "row_no"), "pos")
+    return placed.withColumn("pos", F.col("pos").cast("int"))
 
 
 def run_order_by_time(spark: SparkSession, data_dir: str) -> DataFrame:

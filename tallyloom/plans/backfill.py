@@ -23,9 +23,16 @@ from pyspark.sql import functions as F
 from tallyloom.functions import duck
 from tallyloom.functions.naming import routed_table, sql_quarter_table, sql_year_table
 from tallyloom.operators.ordering import number_within
-from tallyloom.plans.tables import PartitionedTable, new_table, path_exists
+from tallyloom.plans.tables import CommitLog, PartitionedTable
 from tallyloom.session import run_dir
-from tallyloom.sources.landed import LANDED_TABLES, current_records, read_landed, with_business_date, with_event_time
+from tallyloom.sources.landed import (
+    LANDED_TABLES,
+    current_records,
+    load_current,
+    read_landed,
+    with_business_date,
+    with_event_time,
+)
 from tallyloom.sources.specs import load_specs
 
 ROUTED_PARTITIONS = ["target_table", "span", "period"]
@@ -70,10 +77,13 @@ def day_slices(spark: SparkSession, first, last) -> DataFrame:
 def slice_records(spark: SparkSession, data_dir: str, table: str, slices: DataFrame) -> DataFrame:
     """Current records of the requested slices, with event time and business date.
 
-    The slice list is joined as a broadcast: it has one row per requested slice.
+    The list has one row per requested slice. Its periods also go into the scan as literals,
+    so that files and row groups of other periods aren't read.
     """
     spec = LANDED_TABLES[table]
-    landed = read_landed(spark, data_dir, table).join(F.broadcast(slices), SLICE, "left_semi")
+    periods = sorted({r["period"] for r in slices.select("period").distinct().collect()})
+    landed = read_landed(spark, data_dir, table).where(F.col("period").isin(periods))
+    landed = landed.join(F.broadcast(slices), SLICE, "left_semi")
     records = current_records(landed)
     return with_business_date(with_event_time(records, spec), spec)
 
@@ -91,9 +101,18 @@ def commit_slices(
     table: PartitionedTable, rows: DataFrame, slices: Sequence[tuple[str, str]], staged: bool = False,
     present: set[tuple] | None = None,
 ) -> None:
-    """Replace the given slices in every target table of ``table``."""
+    """Replace the given slices in every target table of ``table``.
+
+    A month slice also replaces the day slices of its month, which an earlier run may have
+    loaded while the month was still open.
+    """
     wanted = {(str(s), str(p)) for s, p in slices}
-    table.replace_where(rows, lambda values: (values[1], values[2]) in wanted, staged, present)
+
+    def superseded(values: tuple) -> bool:
+        _, span, period = values
+        return (span, period) in wanted or (span == "day" and ("month", period[:7]) in wanted)
+
+    table.replace_where(rows, superseded, staged, present)
 
 
 def load_routed(
@@ -107,7 +126,10 @@ def load_routed(
     bounds how many new slices one run commits, so a long backfill can be spread over
     several time-boxed runs.
     """
-    rows = routed(slice_records(spark, data_dir, table, slices), display_name, route)
+    def records(wanted: DataFrame) -> DataFrame:
+        return routed(slice_records(spark, data_dir, table, wanted), display_name, route)
+
+    rows = records(slices)
     target = routed_table_for(spark, root, table, rows.schema)
     # One row per requested slice: bounded by the calendar range asked for.
     requested = [(r["span"], r["period"]) for r in slices.orderBy("period", "span").collect()]
@@ -120,6 +142,7 @@ def load_routed(
         todo = todo[:max_slices]
     if not todo:
         return target
+    rows = records(spark.createDataFrame(todo, "span string, period string"))
     # Parse the remaining slices once; each commit then reads one slice of the staged copy.
     staged_path = run_dir(spark, "staging")
     rows.write.partitionBy("span", "period").parquet(staged_path)
@@ -134,31 +157,6 @@ def load_routed(
     return target
 
 
-class CommitLog:
-    """Marker files, one per committed slice, in the table's folder.
-
-    A marker is written only after its slice's commit finished, so a run stopped at
-    any point and started again with the same arguments redoes at most the slice it
-    was in, and replacing a slice is safe to repeat.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def _path(self, span: str, period: str) -> str:
-        return f"{self.folder}/{span}={period}"
-
-    def done(self, span: str, period: str) -> bool:
-        return path_exists(self.spark, self._path(span, period))
-
-    def mark(self, span: str, period: str) -> None:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self._path(span, period))
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        fs.create(path, True).close()
-
-
 # ---- jobs ----------------------------------------------------------------------------------
 
 def per_table(tables: Sequence[str], load: Callable[[str], PartitionedTable]) -> dict[str, PartitionedTable]:
@@ -300,6 +298,7 @@ def load_future_schedule(spark: SparkSession, data_dir: str, as_of, root: str, n
          F.col("part_no").asc(), F.col("row_no").asc()],
         "day_pos",
     )
+    rows = rows.withColumn("day_pos", F.col("day_pos").cast("int"))
     target = routed_table_for(spark, root, "screenings", rows.schema)
     requested = [(r["span"], r["period"]) for r in slices.collect()]
     commit_slices(target, rows, requested)
@@ -317,13 +316,14 @@ def backfill_by_quarter(spark: SparkSession, data_dir: str, as_of, root: str, ta
     """Year to date (by business date) into one table per quarter; nothing when empty."""
     as_of = _date(as_of)
     spec = load_specs(spark, data_dir)[LANDED_TABLES[table].category]
-    landed_spec = LANDED_TABLES[table]
-    records = with_business_date(with_event_time(current_records(read_landed(spark, data_dir, table)), landed_spec), landed_spec)
     first, last = as_of.replace(month=1, day=1), as_of - dt.timedelta(days=1)
-    rows = records.where(F.col("business_date").between(F.lit(first), F.lit(last)))
+    in_year = F.col("business_date").between(F.lit(first), F.lit(last))
+    rows = load_current(spark, data_dir, table, keep=lambda df: df.where(in_year))
     rows = routed(rows, spec.display_name, "quarter")
     target = routed_table_for(spark, root, table, rows.schema)
-    target.replace_where(rows, lambda values: False)
+    # The run rebuilds the year, so partitions that its rows no longer reach end empty.
+    quarters = {f"{spec.display_name} Q{q} {as_of.year}" for q in range(1, 5)}
+    target.replace_where(rows, lambda values: values[0] in quarters)
     return target
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.ordering import number_within
-from tallyloom.plans.tables import PartitionedTable, new_table
+from tallyloom.plans.tables import PartitionedTable
 from tallyloom.session import run_dir
 from tallyloom.sources import exports as E
 from tallyloom.sources.specs import read_specs
@@ -41,13 +41,13 @@ def checked_parts(files: DataFrame, specs: DataFrame) -> DataFrame:
     )
 
 
-def stage_parts(spark: SparkSession, files: DataFrame, specs: DataFrame, root: str) -> DataFrame:
-    """Decode and check every part once, writing the result under ``root``.
+def stage_parts(spark: SparkSession, files: DataFrame, specs: DataFrame) -> DataFrame:
+    """Decode and check every part once, writing the result to a folder of this run.
 
     Later steps (verdicts, records, quarantine) read the staged parts instead of
     decoding the raw bytes again; the staged copy also survives lost executors.
     """
-    path = f"{root}/_parts"
+    path = run_dir(spark, "parts")
     parts = checked_parts(files, specs)
     parts.write.parquet(path)
     return spark.read.schema(parts.schema).parquet(path)
@@ -75,6 +75,7 @@ def load_slices(parts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     quarantined = parts.join(F.broadcast(failed), E.FETCH).select(
         *E.FETCH, "part_no", "file_id", "path", "status", "slice_reason"
     )
+    numbered = numbered.withColumn("load_pos", F.col("load_pos").cast("int"))
     return numbered.select(*LOAD_COLUMNS), good, quarantined
 
 
@@ -88,11 +89,11 @@ def commit_load(
 ) -> dict[str, PartitionedTable]:
     """Write each category's records to its table, replacing every slice of the newest fetches.
 
-    The records are staged once under ``root``; the categories then commit
+    The records are staged once, in a folder of this run; the categories then commit
     concurrently from the staged copy, so the parse runs once however many
     categories there are.
     """
-    staged_path = f"{root}/_staged_load"
+    staged_path = run_dir(spark, "staging")
     records.write.partitionBy("category").parquet(staged_path)
     staged = spark.read.schema(records.schema).parquet(staged_path)
     quarantined.write.mode("append").parquet(f"{root}/_quarantine")
@@ -123,7 +124,7 @@ def run_load_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     files = E.read_export_files(spark, data_dir)
     specs = read_specs(spark, data_dir)
     root = run_dir(spark, "load_slices")
-    records, loaded, quarantined = load_slices(stage_parts(spark, files, specs, root))
+    records, loaded, quarantined = load_slices(stage_parts(spark, files, specs))
     tables = commit_load(spark, records, loaded, quarantined, root)
     if not tables:
         return records.limit(0)
@@ -224,7 +225,7 @@ def run_download_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     files = E.read_export_files(spark, data_dir)
     specs = read_specs(spark, data_dir)
     out_dir = run_dir(spark, "download_slices")
-    records, _, _ = load_slices(stage_parts(spark, files, specs, out_dir))
+    records, _, _ = load_slices(stage_parts(spark, files, specs))
     categories = download_slices(spark, records, specs, out_dir)
     if not categories:
         return spark.createDataFrame([], "category string, span string, period string, line_no int, cells array<string>")

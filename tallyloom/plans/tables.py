@@ -293,6 +293,35 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+class CommitLog:
+    """Marker files in a table's folder that say what has been committed, as pairs of names.
+
+    A marker is written only after its commit finished, so a run stopped at any point and
+    started again with the same arguments redoes at most the step it was in, which is safe.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def _path(self, name: str, value: str):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}={value}")
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def done(self, name: str, value: str) -> bool:
+        path, fs = self._path(name, value)
+        return bool(fs.exists(path))
+
+    def values(self, name: str) -> list[str]:
+        """Every value marked under ``name``."""
+        pattern, fs = self._path(name, "*")
+        return sorted(s.getPath().getName().partition("=")[2] for s in fs.globStatus(pattern) or [])
+
+    def mark(self, name: str, value: str) -> None:
+        path, fs = self._path(name, value)
+        fs.create(path, True).close()
+
+
 def _unescape(raw: str) -> str:
     return re.sub(r"%([0-9A-Fa-f]{2})", lambda m: chr(int(m.group(1), 16)), raw)
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions import duck
-from tallyloom.plans.tables import PartitionedTable, new_table
+from tallyloom.plans.tables import CommitLog, PartitionedTable, new_table
 from tallyloom.sources.landed import (
     POSITION,
     current_records,
@@ -42,17 +42,21 @@ def tag(df: DataFrame, origin: str) -> DataFrame:
 # ---- rolling window --------------------------------------------------------------------
 
 def slide_window(table: PartitionedTable, fresh: DataFrame, as_of, date_col: str = "event_date") -> None:
-    """Drop the earliest stored date, then load yesterday's ``fresh`` rows.
+    """Drop the earliest stored date and load yesterday's ``fresh`` rows, in one commit.
 
-    Repeating the job on the same day only reloads yesterday: once yesterday is
-    present, the head has already been dropped for this run date.
+    The date to drop is chosen once per run date and noted beside the table, so a job that
+    is repeated, after a failure or a fetch without rows, never drops another one. The fresh
+    rows are written aside before the table changes.
     """
     yesterday = _date(as_of) - dt.timedelta(days=1)
-    stored_dates = sorted(_date(p[0]) for p in table.partition_values())
-    if stored_dates and yesterday not in stored_dates:
-        table.empty_partitions([(stored_dates[0].isoformat(),)])
-    day = fresh.where(F.col(date_col) == F.lit(yesterday))
-    table.replace_partitions(day, [(yesterday.isoformat(),)])
+    day = table.stage(fresh.where(F.col(date_col) == F.lit(yesterday)))
+    log = CommitLog(table.spark, f"{table.location}/_dropped")
+    dropped = log.values(_date(as_of).isoformat())
+    if not dropped:
+        dropped = sorted(p[0] for p in table.partition_values() if _date(p[0]) < yesterday)[:1]
+        for date in dropped:
+            log.mark(_date(as_of).isoformat(), date)
+    table.replace_partitions(day, [(yesterday.isoformat(),), *[(d,) for d in dropped]], staged=True)
 
 
 SLIDE_COLUMNS = ["order_no", "topup_time", "span", "period", "snapshot", "part_no", "row_no", "event_date", "origin"]
@@ -61,10 +65,14 @@ SLIDE_COLUMNS = ["order_no", "topup_time", "span", "period", "snapshot", "part_n
 def run_slide_window(spark: SparkSession, data_dir: str, as_of="2024-04-20", days: int = 14) -> DataFrame:
     """Top-up window of ``days`` dates ending two days ago, slid to end yesterday."""
     as_of = _date(as_of)
-    timed = load_current(spark, data_dir, "card_topups").where(F.col("event_time").isNotNull())
-    timed = timed.withColumn("event_date", F.to_date("event_time"))
     first = as_of - dt.timedelta(days=days + 1)
     last = as_of - dt.timedelta(days=2)
+
+    def in_window(df: DataFrame) -> DataFrame:
+        dated = df.withColumn("event_date", F.to_date("event_time"))
+        return dated.where(F.col("event_date").between(F.lit(first), F.lit(as_of - dt.timedelta(days=1))))
+
+    timed = load_current(spark, data_dir, "card_topups", keep=in_window)
     stored = timed.where(F.col("event_date").between(F.lit(first), F.lit(last)))
     table = new_table(spark, "slide_window", "topups", tag(stored, "stored").schema, ["event_date"])
     table.append(tag(stored, "stored"))

@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions import times
-from tallyloom.operators.joins import checked_broadcast
 from tallyloom.session import ensure_codec_settings
 from tallyloom.sources.landed import read_table
 from tallyloom.sources.specs import read_specs
@@ -33,11 +32,12 @@ SLICE = ["category", "span", "period"]
 FETCH = SLICE + ["snapshot"]
 REPLACEMENT_CHAR = "�"
 
-# One CSV record: quoted runs (which may hold commas and line breaks) or unquoted text.
-RECORD_PATTERN = r'(?:"[^"]*+"|[^"\n]++)++'
+# One CSV record: a quote at the start of a field opens a run that may hold commas, line
+# breaks and doubled quotes; any other quote is an ordinary character.
+RECORD_PATTERN = r'(?:(?<=\A|[,\n])"(?:[^"]|"")*+"|[^\n])++'
 # One CSV field: starts the record or follows a comma; quoted (doubled quotes inside)
 # or unquoted up to the next comma.
-FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*+"|[^,"]*+)'
+FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*+"|[^,]*+)'
 
 
 def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def check_export_headers(files: DataFrame, specs: DataFrame) -> DataFrame:
     """Every file with ``status``, ``data_lines`` (ok files only) and its fetch's ``slice_ok``."""
     status = part_status(with_part_lines(decode_parts(files)), specs)
     verdicts = fetch_verdicts(status)
-    out = status.join(checked_broadcast(verdicts.select(*FETCH, "slice_ok")), FETCH)
+    out = status.join(F.broadcast(verdicts.select(*FETCH, "slice_ok")), FETCH)
     data_lines = F.when(F.col("status") == "ok", F.size("data")).cast("int")
     return out.withColumn("data_lines", data_lines)
 
@@ -162,7 +162,7 @@ def run_check_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def newest_fetch(files: DataFrame) -> DataFrame:
     """Files of each slice's highest snapshot."""
     latest = files.groupBy(*SLICE).agg(F.max("snapshot").alias("snapshot"))
-    return files.join(checked_broadcast(latest), FETCH, "left_semi")
+    return files.join(F.broadcast(latest), FETCH, "left_semi")
 
 
 # ---- combining parts ----------------------------------------------------------------------
@@ -181,7 +181,7 @@ def combine_parts(files: DataFrame) -> DataFrame:
         F.min_by("header", "part_no").alias("slice_header"),
     )
     good = verdict.where((F.col("all_valid") == 1) & (F.col("lowest_kept") >= 2)).select(*SLICE, "slice_header")
-    kept = parts.join(checked_broadcast(good), SLICE)
+    kept = parts.join(F.broadcast(good), SLICE)
     return kept.select(
         *SLICE, "part_no", F.posexplode("data").alias("line_no", "line"), F.col("slice_header").alias("header")
     ).select(*SLICE, "part_no", F.col("line_no").cast("int"), "header", "line")
@@ -223,7 +223,7 @@ def loadable_parts(files: DataFrame, specs: DataFrame) -> DataFrame:
     status = part_status(with_part_lines(decode_parts(newest_fetch(files))), specs)
     verdicts = fetch_verdicts(status)
     good = verdicts.where(F.col("slice_ok")).select(*FETCH)
-    return status.join(checked_broadcast(good), FETCH, "left_semi").where(F.col("n_kept") >= 2)
+    return status.join(F.broadcast(good), FETCH, "left_semi").where(F.col("n_kept") >= 2)
 
 
 def read_ragged_csv(parts: DataFrame) -> DataFrame:

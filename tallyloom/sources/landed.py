@@ -11,6 +11,7 @@ Rows that share a position are one record landed twice; they count once. The
 
 from __future__ import annotations
 
+from collections.abc import Callable
 import os
 from dataclasses import dataclass
 
@@ -18,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions import times
-from tallyloom.operators.joins import checked_broadcast
 
 POSITION = ("span", "period", "snapshot", "part_no", "row_no")
 SLICE = ("span", "period")
@@ -83,20 +83,23 @@ def latest_snapshots(df: DataFrame, slice_cols=SLICE) -> DataFrame:
 def first_fetch_records(df: DataFrame, slice_cols=SLICE, position=POSITION) -> DataFrame:
     """Records of each slice's lowest snapshot (what its first fetch delivered)."""
     first = df.groupBy(*slice_cols).agg(F.min("snapshot").alias("snapshot"))
-    keep = df.join(checked_broadcast(first), [*slice_cols, "snapshot"], "left_semi")
+    keep = df.join(F.broadcast(first), [*slice_cols, "snapshot"], "left_semi")
     return distinct_records(keep, position)
 
 
-def current_records(df: DataFrame, slice_cols=SLICE, position=POSITION) -> DataFrame:
-    """Records of each slice's highest snapshot, copies counted once.
+def _newest(df: DataFrame, slice_cols=SLICE) -> DataFrame:
+    """Rows of each slice's highest snapshot, copies included.
 
-    The per-slice maximum is a map-side-combined aggregate with one row per slice; it
-    joins back as a semi join, broadcast when its checked size allows, so the large
-    side is shuffled only once, for the copy removal.
+    The maximum is a map-side-combined aggregate with one row per slice, and the calendar
+    bounds the number of slices, so it joins back as a broadcast.
     """
     latest = latest_snapshots(df, slice_cols)
-    keep = df.join(checked_broadcast(latest), [*slice_cols, "snapshot"], "left_semi")
-    return distinct_records(keep, position)
+    return df.join(F.broadcast(latest), [*slice_cols, "snapshot"], "left_semi")
+
+
+def current_records(df: DataFrame, slice_cols=SLICE, position=POSITION) -> DataFrame:
+    """Records of each slice's highest snapshot, copies counted once."""
+    return distinct_records(_newest(df, slice_cols), position)
 
 
 def with_event_time(df: DataFrame, spec: LandedTable, name: str = "event_time") -> DataFrame:
@@ -110,27 +113,38 @@ def with_business_date(
     return df.withColumn(name, times.business_date(event_time, first, spec.day_start_hour))
 
 
+def _timed(df: DataFrame, spec: LandedTable, keep: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
+    """One row per position with event time and business date, of the rows that ``keep`` selects.
+
+    Copies are equal in all columns, so selecting first gives the same rows and leaves fewer
+    to shuffle.
+    """
+    df = with_business_date(with_event_time(df, spec), spec)
+    return distinct_records(keep(df) if keep else df)
+
+
 def load_current(
-    spark: SparkSession, data_dir: str, name: str, where=None
+    spark: SparkSession, data_dir: str, name: str, where=None,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Current records of a landed table with ``event_time`` and ``business_date``.
 
     ``where`` is applied to the raw rows before the snapshot choice, so a filter on
-    ``span``/``period`` prunes whole slices at the scan.
+    ``span``/``period`` prunes whole slices at the scan. ``keep`` selects among the current
+    rows, by time for example.
     """
-    spec = LANDED_TABLES[name]
     df = read_landed(spark, data_dir, name)
     if where is not None:
         df = df.where(where)
-    df = current_records(df)
-    return with_business_date(with_event_time(df, spec), spec)
+    return _timed(_newest(df), LANDED_TABLES[name], keep)
 
 
-def load_records(spark: SparkSession, data_dir: str, name: str, where=None) -> DataFrame:
+def load_records(
+    spark: SparkSession, data_dir: str, name: str, where=None,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """All records (every snapshot) of a landed table, copies counted once."""
-    spec = LANDED_TABLES[name]
     df = read_landed(spark, data_dir, name)
     if where is not None:
         df = df.where(where)
-    df = distinct_records(df)
-    return with_business_date(with_event_time(df, spec), spec)
+    return _timed(df, LANDED_TABLES[name], keep)

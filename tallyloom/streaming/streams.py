@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.functions.naming import routed_table
-from tallyloom.operators.joins import release_checked
 from tallyloom.plans.loads import LOAD_COLUMNS, checked_parts, load_slices
 from tallyloom.plans.tables import PartitionedTable, partition_filter
 from tallyloom.sources.landed import (
@@ -68,7 +67,6 @@ def merge_ticket_snapshots(table: PartitionedTable):
         stored = _matching(table, SLICE_PARTITIONS, slices)
         merged = current_records(stored.unionByName(incoming.select(*stored.columns)))
         table.replace_partitions(merged, slices)
-        release_checked()
 
     return handle
 
@@ -111,7 +109,6 @@ def append_once(table: PartitionedTable, source: str, display_name: str, route:
         stored = table.read().where(partition_filter(["span", "period"], slices))
         merged = distinct_records(stored.unionByName(incoming.select(*stored.columns)), POSITION)
         table.replace_where(merged, lambda values: (values[1], values[2]) in slices)
-        release_checked()
 
     return handle
 
@@ -154,7 +151,6 @@ def ingest_exports(landing_dir: str, specs: DataFrame, table_for, staging_root:
         for category, slices in sorted(by_category.items()):
             rows = staged.where(F.col("category") == category).select(*LOAD_COLUMNS)
             table_for(category).replace_partitions(rows, slices)
-        release_checked()
 
     return handle
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.operators import filters
+from tallyloom.operators.ordering import number_within
 from tallyloom.plans import backfill, tickets, windows
 from tallyloom.plans.tables import new_table
 from tallyloom.session import run_dir
+from tallyloom.sources import exports
 from tallyloom.sources.landed import current_records, first_fetch_records, load_current, read_landed
 
 from conftest import rows_of
@@ -95,3 +99,58 @@ def test_resumed_backfill_commits_each_slice_once(spark, data_dir):
     again = backfill.load_year_to_date(spark, data_dir, "2024-04-20", root, per_slice=True)
     once = backfill.load_year_to_date(spark, data_dir, "2024-04-20", run_dir(spark, "test_jobs"))
     assert snapshot(whole) == snapshot(again) == snapshot(once)
+
+
+def test_jobs_read_tables_anew_within_one_session(spark, tmp_path):
+    schema = "span string, period string, snapshot int, part_no int, row_no int, order_no string, topup_time string"
+
+    def land(snapshot: int, orders: list[str]) -> None:
+        rows = [("day", "2024-04-10", snapshot, 1, i, o, "2024-04-10 09:00:00") for i, o in enumerate(orders)]
+        fetched = tmp_path / f"fetch{snapshot}"
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(fetched))
+        target = tmp_path / "card_topups.parquet"
+        target.write_bytes(next(fetched.glob("part-*.parquet")).read_bytes())
+
+    land(1, ["a", "b"])
+    first = filters.run_last_n_days(spark, str(tmp_path)).collect()
+    land(2, ["a", "b", "c"])
+    second = filters.run_last_n_days(spark, str(tmp_path)).collect()
+    assert {r["order_no"] for r in first} == {"a", "b"}
+    assert {r["order_no"] for r in second} == {"a", "b", "c"}
+
+
+def test_slide_window_drops_one_date_per_run_date(spark):
+    def rows(dates):
+        return spark.createDataFrame([(i, dt.date.fromisoformat(d)) for i, d in enumerate(dates)], "k int, event_date date")
+
+    table = new_table(spark, "test_jobs", "window", rows([]).schema, ["event_date"])
+    table.append(rows(["2024-04-01", "2024-04-02", "2024-04-03"]))
+    for fetched in ([], [], ["2024-04-04"], ["2024-04-04"]):  # two empty fetches, then a retry, then a repeat
+        windows.slide_window(table, rows(fetched), "2024-04-05")
+    dates = sorted(str(r["event_date"]) for r in table.read().collect())
+    assert dates == ["2024-04-02", "2024-04-03", "2024-04-04"]
+
+
+def test_month_slice_replaces_its_day_slices(spark):
+    schema = "k int, target_table string, span string, period string"
+    table = new_table(spark, "test_jobs", "routed", spark.createDataFrame([], schema).schema, backfill.ROUTED_PARTITIONS)
+    backfill.commit_slices(table, spark.createDataFrame([(1, "t", "day", "2024-02-13"), (2, "t", "day", "2024-03-01")], schema),
+                           [("day", "2024-02-13"), ("day", "2024-03-01")])
+    backfill.commit_slices(table, spark.createDataFrame([(3, "t", "month", "2024-02")], schema), [("month", "2024-02")])
+    assert {r["k"] for r in table.read().collect()} == {2, 3}
+
+
+def test_stray_quotes_stay_in_their_record(spark):
+    # Made-up lines: a quote inside an unquoted field, alone and on two lines.
+    lines = ['A,5" TV,10', 'B,"x, ""y""\nz",11', 'C,6" TV,12', "D,plain,13"]
+    df = spark.createDataFrame([(lines,)], "data array<string>")
+    parsed = df.select(F.explode(exports.parse_records(F.col("data"))).alias("r")).select(exports.parse_fields(F.col("r")).alias("f"))
+    assert [r["f"] for r in parsed.collect()] == [
+        ["A", '5" TV', "10"], ["B", 'x, "y"\nz', "11"], ["C", '6" TV', "12"], ["D", "plain", "13"]
+    ]
+
+
+def test_numbering_keeps_null_groups(spark):
+    df = spark.createDataFrame([(None, 1), ("a", 2), (None, 3)], "g string, k int")
+    got = {r["k"]: r["pos"] for r in number_within(df, ["g"], [F.col("k").asc()]).collect()}
+    assert got == {1: 1, 2: 1, 3: 2}
