@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions import duck
 from tallyloom.session import run_dir
-from tallyloom.sources.landed import load_current, load_records
+from tallyloom.sources.landed import POSITION, load_current, load_records
 from tallyloom.sources.store import TICKET_TABLE, read_stored
 
 _ID, _PART, _FIRST, _BEFORE = "__row_id", "__part", "__first_id", "__rows_before"
@@ -125,8 +125,12 @@ def batch_payloads(batched: DataFrame, group=("period",), fields: Sequence[str]
 
 
 def run_batch_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every upload batch's payload; returns each record's place in the batches."""
     current = load_current(spark, data_dir, "ticket_lines")
-    rows = batch_records(current.select("period", "snapshot", "part_no", "row_no", "ticket_no", "event_time"))
+    rows = batch_records(current)
+    derived = (*POSITION, "event_time", "business_date", "batch_no", "batch_pos")
+    payloads = batch_payloads(rows, fields=[c for c in rows.columns if c not in derived])
+    payloads.write.parquet(run_dir(spark, "upload_batches"))
     return rows.select("period", "snapshot", "part_no", "row_no", "ticket_no", "batch_no", "batch_pos")
 
 

@@ -18,6 +18,7 @@ from tallyloom.functions.naming import (
     sql_quarter_table,
     sql_year_table,
 )
+from tallyloom.plans.tables import new_table
 from tallyloom.sources.landed import load_current
 from tallyloom.sources.specs import spec_for
 
@@ -35,23 +36,30 @@ def route_by_run_date(records: DataFrame, display_name: str) -> DataFrame:
     return records.withColumn("target_table", quarter_table(display_name, run_date))
 
 
+def write_routed(spark: SparkSession, purpose: str, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to a new table with a partition per ``target_table`` and read it back."""
+    table = new_table(spark, purpose, "routed", rows.schema, ["target_table"])
+    table.append(rows)
+    return table.read()
+
+
 def run_route_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = spec_for(spark, data_dir, "C02")
     rows = route(load_current(spark, data_dir, "concession_lines"), spec.display_name, "year")
-    return rows.select(*POSITION_COLUMNS, "target_table")
+    return write_routed(spark, "route_by_year", rows).select(*POSITION_COLUMNS, "target_table")
 
 
 def run_route_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = spec_for(spark, data_dir, "C06")
     rows = route(load_current(spark, data_dir, "coupon_redemptions"), spec.display_name, "quarter")
-    return rows.select(*POSITION_COLUMNS, "target_table")
+    return write_routed(spark, "route_by_quarter", rows).select(*POSITION_COLUMNS, "target_table")
 
 
 def run_route_by_run_date(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = spec_for(spark, data_dir, "C06")
     days = load_current(spark, data_dir, "coupon_redemptions", where=F.col("span") == "day")
     rows = route_by_run_date(days, spec.display_name)
-    return rows.select("period", "snapshot", "part_no", "row_no", "target_table")
+    return write_routed(spark, "route_by_run_date", rows).select("period", "snapshot", "part_no", "row_no", "target_table")
 
 
 ROUTE_BY_YEAR_SQL = (

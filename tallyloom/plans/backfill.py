@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from tallyloom.functions import duck
 from tallyloom.functions.naming import routed_table, sql_quarter_table, sql_year_table
 from tallyloom.operators.ordering import number_within
-from tallyloom.plans.tables import CommitLog, PartitionedTable
-from tallyloom.session import run_dir
+from tallyloom.plans.tables import CommitLog, PartitionedTable, partition_key
+from tallyloom.session import remove_run_dir, run_dir
 from tallyloom.sources.landed import (
     LANDED_TABLES,
     current_records,
@@ -93,8 +93,7 @@ def routed(records: DataFrame, display_name: str, route: str | None) -> DataFram
 
 
 def routed_table_for(spark: SparkSession, root: str, source: str, schema) -> PartitionedTable:
-    ident = f"{source}_{root.rstrip('/').rsplit('/', 1)[-1]}"
-    return PartitionedTable(spark, ident, f"{root}/{source}", ROUTED_PARTITIONS).create(schema)
+    return PartitionedTable(spark, root, source, ROUTED_PARTITIONS).create(schema)
 
 
 def commit_slices(
@@ -117,14 +116,12 @@ def commit_slices(
 
 def load_routed(
     spark: SparkSession, data_dir: str, table: str, slices: DataFrame, root: str,
-    display_name: str, route: str | None, per_slice: bool = False, max_slices: int | None = None,
+    display_name: str, route: str | None, per_slice: bool = False,
 ) -> PartitionedTable:
     """Load the requested slices of ``table`` into its routed table under ``root``.
 
     With ``per_slice`` every slice is its own commit, recorded in a commit log next to
-    the table; a restarted run skips the slices already committed. ``max_slices``
-    bounds how many new slices one run commits, so a long backfill can be spread over
-    several time-boxed runs.
+    the table; a restarted run skips the slices already committed.
     """
     def records(wanted: DataFrame) -> DataFrame:
         return routed(slice_records(spark, data_dir, table, wanted), display_name, route)
@@ -138,8 +135,6 @@ def load_routed(
         return target
     log = CommitLog(spark, f"{root}/_committed/{table}")
     todo = [(s, p) for s, p in requested if not log.done(s, p)]
-    if max_slices is not None:
-        todo = todo[:max_slices]
     if not todo:
         return target
     rows = records(spark.createDataFrame(todo, "span string, period string"))
@@ -151,9 +146,10 @@ def load_routed(
     pairs = staged.select(*ROUTED_PARTITIONS).distinct().collect()
     for span, period in todo:
         one = staged.where((F.col("span") == span) & (F.col("period") == period))
-        present = {tuple(str(v) for v in r) for r in pairs if (r["span"], r["period"]) == (span, period)}
+        present = {partition_key(r) for r in pairs if (r["span"], r["period"]) == (span, period)}
         commit_slices(target, one, [(span, period)], staged=True, present=present)
         log.mark(span, period)
+    remove_run_dir(spark, staged_path)
     return target
 
 
@@ -239,14 +235,14 @@ def run_backfill_all(spark: SparkSession, data_dir: str, as_of="2024-04-20") ->
 
 def load_year_to_date(
     spark: SparkSession, data_dir: str, as_of, root: str, table: str = "concession_lines",
-    per_slice: bool = False, max_slices: int | None = None,
+    per_slice: bool = False,
 ) -> PartitionedTable | None:
     """Load 1 January to yesterday into the year tables; empty on 1 January."""
     as_of = _date(as_of)
     spec = load_specs(spark, data_dir)[LANDED_TABLES[table].category]
     landed = read_landed(spark, data_dir, table)
     slices = covering_slices(landed, as_of.replace(month=1, day=1), as_of - dt.timedelta(days=1), as_of)
-    return load_routed(spark, data_dir, table, slices, root, spec.display_name, "year", per_slice, max_slices)
+    return load_routed(spark, data_dir, table, slices, root, spec.display_name, "year", per_slice)
 
 
 YTD_COLUMNS = ["target_table", "order_no", "sale_time", "span", "period", "snapshot", "part_no", "row_no", "event_time"]
@@ -257,11 +253,9 @@ def run_load_year_to_date(spark: SparkSession, data_dir: str, as_of="2024-04-20"
     return table.read().select(*YTD_COLUMNS)
 
 
-def run_resume_backfill(spark: SparkSession, data_dir: str, as_of="2024-04-20", first_run_slices: int = 3) -> DataFrame:
-    """A per-slice backfill stopped after ``first_run_slices`` commits, then run again to the end."""
-    root = run_dir(spark, "resume_backfill")
-    load_year_to_date(spark, data_dir, as_of, root, per_slice=True, max_slices=first_run_slices)
-    table = load_year_to_date(spark, data_dir, as_of, root, per_slice=True)
+def run_resume_backfill(spark: SparkSession, data_dir: str, as_of="2024-04-20") -> DataFrame:
+    """A backfill that commits slice by slice, so that a stopped run can go on where it was."""
+    table = load_year_to_date(spark, data_dir, as_of, run_dir(spark, "resume_backfill"), per_slice=True)
     return table.read().select(*YTD_COLUMNS)
 
 

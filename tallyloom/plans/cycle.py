@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.plans.backfill import append_yesterday
-from tallyloom.plans.tables import new_table
+from tallyloom.plans.tables import PartitionedTable
 from tallyloom.plans.tickets import TICKETS, apply_retention, tag
 from tallyloom.plans.windows import refresh_schedule, schedule_window
 from tallyloom.session import run_dir
@@ -19,19 +19,28 @@ from tallyloom.sources.landed import current_records, first_fetch_records, load_
 DAILY_APPENDS = ("concession_lines", "card_topups", "coupon_redemptions", "stock_moves")
 
 
+def _filled(table: PartitionedTable, rows: DataFrame) -> PartitionedTable:
+    if not table.create(rows.schema).partition_values():
+        table.append(rows)
+    return table
+
+
 def daily_cycle(spark: SparkSession, data_dir: str, as_of, root: str, horizon_days: int = 14) -> dict:
-    """Run the three daily steps against tables under ``root``; returns the tables."""
+    """Run the three daily steps against the tables under ``root``; returns the tables.
+
+    Each day goes on from what the day before left. The schedule and ticket tables are
+    filled from the landed data only if they hold nothing yet.
+    """
     appended = append_yesterday(spark, data_dir, as_of, root, DAILY_APPENDS)
 
     landed = read_landed(spark, data_dir, "screenings")
     window = schedule_window(as_of)
-    schedule = new_table(spark, "daily_cycle", "screenings", tag(first_fetch_records(landed), "stored").schema, ["period"])
-    schedule.append(tag(first_fetch_records(landed), "stored"))
+    first_fetch = tag(first_fetch_records(landed), "stored")
+    schedule = _filled(PartitionedTable(spark, root, "schedule", ["period"]), first_fetch)
     refresh_schedule(schedule, tag(current_records(landed.where(F.col("period").isin(*window))), "fresh"), as_of)
 
     rows = tag(load_current(spark, data_dir, TICKETS), "stored")
-    tickets = new_table(spark, "daily_cycle", "tickets", rows.schema, ["business_date"])
-    tickets.append(rows)
+    tickets = _filled(PartitionedTable(spark, root, "tickets", ["business_date"]), rows)
     apply_retention(tickets, as_of, horizon_days)
     return {"append_yesterday": appended, "refresh_schedule": schedule, "apply_retention": tickets}
 

@@ -16,12 +16,13 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyloom.operators.ordering import number_within
 from tallyloom.plans.tables import PartitionedTable
-from tallyloom.session import run_dir
+from tallyloom.session import remove_run_dir, run_dir
 from tallyloom.sources import exports as E
 from tallyloom.sources.specs import read_specs
 
@@ -80,8 +81,16 @@ def load_slices(parts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def category_table(spark: SparkSession, root: str, category: str, schema) -> PartitionedTable:
-    name = f"export_{category.lower()}"
-    return PartitionedTable(spark, name + "_" + root.rsplit("/", 1)[-1], f"{root}/{name}", SLICE_PARTITION).create(schema)
+    return PartitionedTable(spark, root, f"export_{category.lower()}", SLICE_PARTITION).create(schema)
+
+
+def quarantine_table(spark: SparkSession, root: str) -> PartitionedTable:
+    """The files of slices whose newest fetch fails; a slice leaves it once a later fetch passes."""
+    schema = T.StructType.fromDDL(
+        "snapshot int, part_no int, file_id bigint, path string, status string, slice_reason string, "
+        "category string, span string, period string"
+    )
+    return PartitionedTable(spark, root, "quarantine", E.SLICE).create(schema)
 
 
 def commit_load(
@@ -96,10 +105,10 @@ def commit_load(
     staged_path = run_dir(spark, "staging")
     records.write.partitionBy("category").parquet(staged_path)
     staged = spark.read.schema(records.schema).parquet(staged_path)
-    quarantined.write.mode("append").parquet(f"{root}/_quarantine")
     # One row per slice fetch, loaded or quarantined: bounded by categories times periods.
     failed = quarantined.select("category", "span", "period")
     slices = loaded.select("category", "span", "period").unionByName(failed).distinct().collect()
+    quarantine_table(spark, root).replace_partitions(quarantined, slices)
     present = staged.select("category", "span", "period").distinct().collect()
 
     def commit(category: str) -> PartitionedTable:
@@ -116,7 +125,9 @@ def commit_load(
     categories = sorted({r["category"] for r in slices})
     with ThreadPoolExecutor(max_workers=max(1, len(categories))) as pool:
         futures = {c: pool.submit(commit, c) for c in categories}
-        return {c: f.result() for c, f in futures.items()}
+        tables = {c: f.result() for c, f in futures.items()}
+    remove_run_dir(spark, staged_path)
+    return tables
 
 
 def run_load_slices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,40 +167,39 @@ def canonical_cells(records: DataFrame) -> DataFrame:
     return records.withColumn("cells", cells)
 
 
-def download_slices(spark: SparkSession, records: DataFrame, specs: DataFrame, out_dir: str) -> list[str]:
-    """Write one cleaned UTF-8 CSV per slice under ``out_dir/category=<c>/span=<s>/period=<p>``.
+def quoted_line(cells: str = "cells") -> Column:
+    """One CSV line with every field quoted and quotes doubled; nulls as empty fields."""
+    quoted = F.transform(
+        cells, lambda c: F.concat(F.lit('"'), F.replace(F.coalesce(c, F.lit("")), F.lit('"'), F.lit('""')), F.lit('"'))
+    )
+    return F.array_join(quoted, ",")
+
+
+def write_slice_files(headers: DataFrame, records: DataFrame, out_dir: str) -> DataFrame:
+    """Write ``out_dir/category=<c>/span=<s>/period=<p>``, one UTF-8 file per row of ``headers``.
 
-    Rows of a slice go to one task so that the slice becomes one file; the sort inside
-    that task follows ``load_pos``. Returns the categories written.
+    ``headers`` has each slice's header as ``line``; its records follow in ``load_pos`` order.
+    Rows of a slice go to one task so that the slice becomes one file. Returns the lines.
     """
-    spec_rows = {r["category"]: r for r in specs.collect()}
-    with_spec = records.join(
-        F.broadcast(specs.select("category", "time_col", "accuracy")), "category"
+    lines = headers.select(*E.SLICE, F.lit(1).alias("line_no"), "line").unionByName(
+        records.select(*E.SLICE, (F.col("load_pos") + 1).alias("line_no"), quoted_line("cells").alias("line"))
     )
-    staged_path = f"{out_dir}/_staged_records"
-    cleaned = canonical_cells(with_spec)
-    cleaned.write.partitionBy("category").parquet(staged_path)
-    cleaned = spark.read.schema(cleaned.schema).parquet(staged_path)
-    present = sorted(r["category"] for r in cleaned.select("category").distinct().collect())
-
-    def write(category: str) -> str:
-        names = list(spec_rows[category]["columns"])
-        rows = cleaned.where(F.col("category") == category)
-        cols = [F.try_element_at("cells", F.lit(i + 1)).alias(n) for i, n in enumerate(names)]
-        table = rows.select("span", "period", "load_pos", *cols)
-        (
-            table.repartition("span", "period")
-            .sortWithinPartitions("span", "period", "load_pos")
-            .drop("load_pos")
-            .write.options(**CSV_OPTIONS)
-            .partitionBy("span", "period")
-            .csv(f"{out_dir}/category={category}")
-        )
-        return category
+    placed = lines.repartition(*E.SLICE).sortWithinPartitions(*E.SLICE, "line_no")
+    placed.select(*E.SLICE, "line").write.partitionBy(*E.SLICE).text(out_dir)
+    return lines
 
-    # Each category has its own header, so each is its own write; they run concurrently.
-    with ThreadPoolExecutor(max_workers=max(1, len(present))) as pool:
-        return list(pool.map(write, present))
+
+def download_slices(parts: DataFrame, specs: DataFrame, out_dir: str) -> list[str]:
+    """Write one cleaned CSV per slice that passes its checks, also if it has no records.
+
+    Files of failed slices are listed in ``out_dir/_quarantine``. Returns the categories written.
+    """
+    records, loaded, quarantined = load_slices(parts)
+    catalogue = F.broadcast(specs.select("category", "columns", "time_col", "accuracy"))
+    headers = loaded.join(catalogue, "category").select(*E.SLICE, quoted_line("columns").alias("line"))
+    write_slice_files(headers, canonical_cells(records.join(catalogue, "category")), out_dir)
+    quarantined.write.parquet(f"{out_dir}/_quarantine")
+    return sorted(r["category"] for r in loaded.select("category").distinct().collect())
 
 
 def read_back_csv(spark: SparkSession, out_dir: str, categories: list[str]) -> DataFrame:
@@ -200,7 +210,7 @@ def read_back_csv(spark: SparkSession, out_dir: str, categories: list[str]) -> D
             spark.read.options(**CSV_OPTIONS)
             .option("multiLine", "true")
             .option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.csv")
+            .option("pathGlobFilter", "*.txt")
             .csv(f"{out_dir}/category={category}")
         )
         names = raw.columns
@@ -225,8 +235,7 @@ def run_download_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     files = E.read_export_files(spark, data_dir)
     specs = read_specs(spark, data_dir)
     out_dir = run_dir(spark, "download_slices")
-    records, _, _ = load_slices(stage_parts(spark, files, specs))
-    categories = download_slices(spark, records, specs, out_dir)
+    categories = download_slices(stage_parts(spark, files, specs), specs, out_dir)
     if not categories:
         return spark.createDataFrame([], "category string, span string, period string, line_no int, cells array<string>")
     return read_back_csv(spark, out_dir, categories)
@@ -258,14 +267,6 @@ def header_checked_parts(files: DataFrame, specs: DataFrame, category: str) -> D
     )
 
 
-def quoted_line(cells: str = "cells") -> F.Column:
-    """One CSV line with every field quoted and quotes doubled; nulls as empty fields."""
-    quoted = F.transform(
-        cells, lambda c: F.concat(F.lit('"'), F.replace(F.coalesce(c, F.lit("")), F.lit('"'), F.lit('""')), F.lit('"'))
-    )
-    return F.array_join(quoted, ",")
-
-
 def download_goods_operations(
     spark: SparkSession, files: DataFrame, specs: DataFrame, out_dir: str, category: str = "C15"
 ) -> DataFrame:
@@ -273,24 +274,16 @@ def download_goods_operations(
 
     Each slice is parsed under its own file header, ordered by the time cell (written
     canonically) and saved as one UTF-8 CSV per slice: the header, then every record
-    with all fields quoted. Returns the written lines with their 1-based place.
+    with all fields quoted. Files of failed slices are listed in ``out_dir/_quarantine``. Returns the written lines with their 1-based place.
     """
     parts = header_checked_parts(files, specs, category)
     parts = parts.withColumn("accuracy", F.coalesce("accuracy", F.lit("seconds")))
-    records, _, _ = load_slices(parts)
+    records, loaded, quarantined = load_slices(parts)
     timing = specs.select("category", "time_col", F.coalesce("accuracy", F.lit("seconds")).alias("accuracy"))
     cleaned = canonical_cells(records.join(F.broadcast(timing), "category"))
-    header = parts.groupBy(*E.SLICE).agg(F.min_by("header", "part_no").alias("line"))
-    lines = header.select(*E.SLICE, F.lit(1).alias("line_no"), "line").unionByName(
-        cleaned.select(*E.SLICE, (F.col("load_pos") + 1).alias("line_no"), quoted_line("cells").alias("line"))
-    )
-    (
-        lines.repartition("span", "period")
-        .sortWithinPartitions("span", "period", "line_no")
-        .select("span", "period", "line")
-        .write.partitionBy("span", "period")
-        .text(f"{out_dir}/category={category}")
-    )
+    header = parts.join(F.broadcast(loaded), E.FETCH, "left_semi").groupBy(*E.SLICE)
+    lines = write_slice_files(header.agg(F.min_by("header", "part_no").alias("line")), cleaned, out_dir)
+    quarantined.write.parquet(f"{out_dir}/_quarantine")
     return lines
 
 

@@ -1,151 +1,110 @@
 """Date-partitioned Parquet tables and their staged commit.
 
-A maintained table is an external catalog table ``USING parquet`` at a folder the
-caller names, partitioned by one or more columns (a date, or a target table name and
-a date). Jobs never delete rows one by one; they replace whole partitions:
+A maintained table is a managed catalog table ``USING parquet``, partitioned by one or more
+columns (a date, or a target table name and a date). Its database lies in a folder that the
+caller names. Jobs never delete rows one by one; they replace whole partitions:
 
 1. *Stage*: the new content of every affected partition is written to a fresh
    staging folder. This cuts the lineage to the table, which Spark cannot overwrite
    while reading it, and means a failure before the commit leaves the table untouched.
-2. *Commit*: ``INSERT OVERWRITE ... PARTITION (p)`` in dynamic mode replaces every
-   partition that has staged rows; each requested partition without staged rows is
-   overwritten statically with no rows, which removes its folder.
-
-Partitions are not tracked in the catalog; they are the table folder's
-``column=value`` sub-folders, so a new session can reopen a table from its folder.
+2. *Commit*: ``INSERT OVERWRITE`` in dynamic mode replaces every partition that has staged
+   rows; requested partitions without staged rows are dropped. Other partitions' files are
+   never touched. The staging folder goes once the commit is over.
 
 Every step is a pure function of the staged rows and the requested partitions, so a
 commit that is repeated after a failure ends in the same state. The protocol assumes a
 single writer per table; commits are not atomic across partitions.
+
+Later sessions find the tables through the catalog, so scheduled jobs need a persistent one
+(a Hive metastore); Spark's in-memory catalog lasts as long as its application.
 """
 
 from __future__ import annotations
 
 import contextlib
+import hashlib
 import re
-import threading
-import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyloom.session import run_dir
+from tallyloom.session import remove_run_dir, run_dir
+
+# The partition value that stands for null in folder names and partition listings.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _literal(value, data_type: T.DataType) -> str:
-    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
-    if isinstance(data_type, T.DateType):
-        return f"DATE'{text}'"
-    if isinstance(data_type, (T.IntegerType, T.LongType)):
-        return str(int(value))
-    return f"'{text}'"
+def _text_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-# Jobs may commit from several threads (one per category); the session settings they
-# switch for one statement are shared, so switching them is serialized.
-_CONF_LOCK = threading.RLock()
+def partition_key(values: Iterable) -> tuple[str, ...]:
+    """Partition values as text, the form in which partitions are listed and compared."""
+    return tuple(NULL_PARTITION if v is None else str(v) for v in values)
 
 
-@contextlib.contextmanager
-def _session_conf(spark: SparkSession, key: str, value: str):
-    with _CONF_LOCK:
-        old = spark.conf.get(key, None)
-        spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            if old is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, old)
+def touched_partitions(rows: DataFrame, cols: Sequence[str]) -> set[tuple]:
+    """The partitions that ``rows`` fall in: one small row for each reaches the driver."""
+    return {partition_key(r) for r in rows.select(*cols).distinct().collect()}
 
 
 class PartitionedTable:
-    """An external Parquet table partitioned by ``partition_cols``."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        name: str,
-        location: str,
-        partition_cols: Sequence[str],
-    ):
+    """Table ``name`` of the database in ``folder``, partitioned by ``partition_cols``."""
+
+    def __init__(self, spark: SparkSession, folder: str, name: str, partition_cols: Sequence[str]):
         self.spark = spark
+        self.folder = folder.rstrip("/")
         self.name = name
-        self.location = location
         self.partition_cols = list(partition_cols)
+        self.database = "tallyloom_" + hashlib.sha256(self.folder.encode()).hexdigest()[:16]
 
     @property
     def ident(self) -> str:
-        return quote(self.name)
-
-    def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
+        return f"{quote(self.database)}.{quote(self.name)}"
 
     def create(self, schema: T.StructType) -> "PartitionedTable":
         """Create the table if absent; partition columns go last, as Spark stores them."""
-        if self.exists():
+        if self.spark.catalog.tableExists(self.ident):
             return self
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {quote(self.database)} LOCATION {_text_literal(self.folder)}"
+        )
         fields = [f for f in schema.fields if f.name not in self.partition_cols]
         fields += [schema[c] for c in self.partition_cols]
         cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in fields)
         parts = ", ".join(quote(c) for c in self.partition_cols)
-        partitioned = f"PARTITIONED BY ({parts}) " if self.partition_cols else ""
-        location = self.location.replace("'", "\\'")
-        # Partitions are found by listing the folder rather than kept in the catalog:
-        # a daily table gains a partition per day, and catalog bookkeeping per
-        # partition would dominate small commits. It also lets any session reopen the
-        # table from its folder alone.
-        with _session_conf(self.spark, "spark.sql.hive.manageFilesourcePartitions", "false"):
-            self.spark.sql(
-                f"CREATE TABLE {self.ident} ({cols}) USING parquet {partitioned}LOCATION '{location}'"
-            )
+        partitioned = f"PARTITIONED BY ({parts})" if self.partition_cols else ""
+        # As an option of the table, the overwrite mode needs no change of session settings,
+        # so several tables can commit at once.
+        self.spark.sql(
+            f"CREATE TABLE {self.ident} ({cols}) USING parquet "
+            f"OPTIONS ('partitionOverwriteMode' 'dynamic') {partitioned}"
+        )
         return self
 
     @property
     def schema(self) -> T.StructType:
         return self.spark.table(self.ident).schema
 
-    @property
-    def columns(self) -> list[str]:
-        return self.spark.table(self.ident).columns
-
     def partition_values(self) -> list[tuple]:
-        """Values of every partition folder, one tuple per partition."""
-        if not self.partition_cols or not path_exists(self.spark, self.location):
+        """Values of every partition, one tuple per partition."""
+        if not self.partition_cols:
             return []
-        jvm = self.spark.sparkContext._jvm
-        pattern = jvm.org.apache.hadoop.fs.Path(self.location + "/*" * len(self.partition_cols))
-        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        # Spark removes a partition's folder when it overwrites it with no rows, so
-        # every leaf folder that is left holds data.
-        out = []
-        for status in fs.globStatus(pattern) or []:
-            if not status.isDirectory():
-                continue
-            path = status.getPath()
-            names = []
-            for _ in self.partition_cols:
-                names.append(path.getName())
-                path = path.getParent()
-            names.reverse()
-            if any(n.startswith(("_", ".")) or "=" not in n for n in names):
-                continue
-            out.append(tuple(_unescape(n.partition("=")[2]) for n in names))
-        return out
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.ident}").collect()
+        return [tuple(_unescape(part.partition("=")[2]) for part in r[0].split("/")) for r in listed]
 
     def read(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.ident)
         return self.spark.table(self.ident)
 
     def _aligned(self, df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(quote(c)).cast(f.dataType) for c, f in zip(self.columns, self.schema.fields)])
+        return df.select(*[F.col(quote(f.name)).cast(f.dataType) for f in self.schema.fields])
 
     def _balanced(self, df: DataFrame) -> DataFrame:
         """Group rows by partition before a partitioned write.
@@ -163,6 +122,17 @@ class PartitionedTable:
         """Append rows as they are; duplicates are kept."""
         self._balanced(self._aligned(df)).write.insertInto(self.ident, overwrite=False)
 
+    @contextlib.contextmanager
+    def staged(self, df: DataFrame) -> Iterator[DataFrame]:
+        """``df`` in the table's columns, written to a staging folder for as long as the block runs."""
+        path = run_dir(self.spark, "staging")
+        aligned = self._aligned(df)
+        try:
+            aligned.write.parquet(path)
+            yield self.spark.read.schema(aligned.schema).parquet(path)
+        finally:
+            remove_run_dir(self.spark, path)
+
     def replace_where(
         self, new_rows: DataFrame, match, staged: bool = False, present: set[tuple] | None = None
     ) -> None:
@@ -174,23 +144,13 @@ class PartitionedTable:
         this table, so they need no second staging; ``present`` may then name the
         partitions those rows fall in, when the caller already knows them.
         """
-        existing = {p for p in self.partition_values() if match(p)}
-        staged = self._aligned(new_rows) if staged else self.stage(new_rows)
+        if not staged:
+            with self.staged(new_rows) as copy:
+                return self.replace_where(copy, match, staged=True)
         if present is None:
-            present = self._staged_partitions(staged)
-        self._commit_staged(staged, present, existing | present)
-
-    def stage(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` to a fresh staging folder and return it read back."""
-        path = run_dir(self.spark, "staging")
-        aligned = self._aligned(df)
-        aligned.write.parquet(path)
-        return self.spark.read.schema(aligned.schema).parquet(path)
-
-    def _staged_partitions(self, staged: DataFrame) -> set[tuple]:
-        # One row per partition the staged rows touch.
-        rows = staged.select(*self.partition_cols).distinct().collect()
-        return {tuple(str(v) for v in r) for r in rows}
+            present = touched_partitions(new_rows, self.partition_cols)
+        existing = {p for p in self.partition_values() if match(p)}
+        self._commit(new_rows, present, existing | present)
 
     def replace_partitions(
         self, new_rows: DataFrame, partitions: Iterable[tuple], staged: bool = False,
@@ -199,74 +159,39 @@ class PartitionedTable:
         """Make each partition in ``partitions`` hold exactly its rows in ``new_rows``.
 
         ``new_rows`` must only hold rows of the requested partitions. Partitions outside
-        the request are left alone; requested partitions without new rows end empty.
+        the request are left alone; requested partitions without new rows are dropped.
         ``staged`` and ``present`` are as for ``replace_where``.
         """
-        requested = {tuple(str(v) for v in p) for p in partitions}
-        staged = self._aligned(new_rows) if staged else self.stage(new_rows)
+        requested = {partition_key(p) for p in partitions}
+        if not staged:
+            with self.staged(new_rows) as copy:
+                return self.replace_partitions(copy, requested, staged=True)
         if present is None:
-            present = self._staged_partitions(staged)
+            present = touched_partitions(new_rows, self.partition_cols)
         stray = present - requested
         if stray:
-            raise ValueError(f"staged rows fall outside the requested partitions: {sorted(stray)[:5]}")
-        self._commit_staged(staged, present, requested)
+            raise ValueError(f"staged rows fall outside the requested partitions: {sorted(stray)}")
+        self._commit(new_rows, present, requested)
 
-    def _commit_staged(self, staged: DataFrame, present: set[tuple], requested: set[tuple]) -> None:
+    def _commit(self, rows: DataFrame, present: set[tuple], requested: set[tuple]) -> None:
         if present:
-            view = f"staged_{uuid.uuid4().hex[:10]}"
-            staged.createOrReplaceTempView(view)
-            with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-                cols = ", ".join(quote(c) for c in self.partition_cols)
-                self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {self.ident} PARTITION ({cols}) "
-                    f"SELECT /*+ REBALANCE({cols}) */ * FROM {view}"
-                )
-            self.spark.catalog.dropTempView(view)
-        self.empty_partitions(sorted(requested - present))
-
-    # Emptying more partitions than this rewrites the table once instead.
-    PARTITION_DROP_LIMIT = 8
-
-    def empty_partitions(self, partitions: Iterable[tuple]) -> None:
-        """Remove every row of the given partitions.
-
-        A few partitions are emptied one by one with a static ``INSERT OVERWRITE`` of no
-        rows. Many (the first retention after a long backfill) would mean many small
-        jobs, so the rows to keep are staged and the table is overwritten once.
-        """
-        partitions = sorted({tuple(str(v) for v in p) for p in partitions})
-        if not partitions:
-            return
-        if len(partitions) > self.PARTITION_DROP_LIMIT:
-            self._rewrite_without(partitions)
-            return
-        schema = self.schema
-        data_fields = [f for f in schema.fields if f.name not in self.partition_cols]
-        select = ", ".join(
-            f"CAST(NULL AS {f.dataType.simpleString()}) AS {quote(f.name)}" for f in data_fields
-        )
-        with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "static"):
-            for values in partitions:
-                spec = self._spec(values)
-                self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {self.ident} PARTITION ({spec}) SELECT {select} WHERE false"
-                )
+            self._balanced(self._aligned(rows)).write.insertInto(self.ident, overwrite=True)
+        self.drop_partitions(requested - present)
+
+    def drop_partitions(self, partitions: Iterable[tuple]) -> None:
+        """Drop the given partitions with their files; absent ones do no harm."""
+        wanted = {partition_key(p) for p in partitions}
+        # Spark takes long to analyze a statement that names hundreds of absent partitions.
+        specs = [self._spec(values) for values in sorted(wanted.intersection(self.partition_values()))] if wanted else []
+        if specs:
+            self.spark.sql(f"ALTER TABLE {self.ident} DROP IF EXISTS {', '.join(specs)}")
 
     def _spec(self, values: tuple) -> str:
-        schema = self.schema
-        return ", ".join(
-            f"{quote(c)} = {_literal(v, schema[c].dataType)}"
+        pairs = [
+            f"{quote(c)} = {'null' if v == NULL_PARTITION else _text_literal(v)}"
             for c, v in zip(self.partition_cols, values)
-        )
-
-    def _rewrite_without(self, partitions: list[tuple]) -> None:
-        staged = self.stage(self.read().where(~partition_filter(self.partition_cols, partitions)))
-        view = f"kept_{uuid.uuid4().hex[:10]}"
-        staged.createOrReplaceTempView(view)
-        rebalance = f"/*+ REBALANCE({', '.join(quote(c) for c in self.partition_cols)}) */ " if self.partition_cols else ""
-        with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "static"):
-            self.spark.sql(f"INSERT OVERWRITE TABLE {self.ident} SELECT {rebalance}* FROM {view}")
-        self.spark.catalog.dropTempView(view)
+        ]
+        return f"PARTITION ({', '.join(pairs)})"
 
 
 _KEY_SEPARATOR = "\u0001"
@@ -278,19 +203,11 @@ def partition_filter(cols: Sequence[str], values: Iterable[tuple]) -> Column:
     The key joins only partition columns, so Spark still prunes partitions, and the
     expression stays one hashed set lookup however many partitions are listed.
     """
-    keys = sorted({_KEY_SEPARATOR.join(str(v) for v in p) for p in values})
+    keys = sorted({_KEY_SEPARATOR.join(partition_key(p)) for p in values})
     if not keys:
         return F.lit(False)
-    key = F.concat_ws(_KEY_SEPARATOR, *[F.col(quote(c)).cast("string") for c in cols])
-    return key.isin(*keys)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    parts = [F.coalesce(F.col(quote(c)).cast("string"), F.lit(NULL_PARTITION)) for c in cols]
+    return F.concat_ws(_KEY_SEPARATOR, *parts).isin(*keys)
 
 
 class CommitLog:
@@ -330,6 +247,4 @@ def new_table(
     spark: SparkSession, purpose: str, name: str, schema: T.StructType, partition_cols: Sequence[str]
 ) -> PartitionedTable:
     """A new, empty table under a fresh run folder of the shared folder."""
-    location = run_dir(spark, purpose) + "/" + name
-    ident = f"{name}_{uuid.uuid4().hex[:10]}"
-    return PartitionedTable(spark, ident, location, partition_cols).create(schema)
+    return PartitionedTable(spark, run_dir(spark, purpose), name, partition_cols).create(schema)

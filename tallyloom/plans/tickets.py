@@ -57,7 +57,7 @@ def apply_retention(table: PartitionedTable, as_of, horizon_days: int = 14) -> N
     """Drop every business date before ``as_of - horizon_days``; repeating it is harmless."""
     if horizon_days <= 0:
         raise ValueError("horizon_days must be positive")
-    table.empty_partitions(expired_partitions(table, as_of, horizon_days))
+    table.drop_partitions(expired_partitions(table, as_of, horizon_days))
 
 
 def retained(rows: DataFrame, as_of, horizon_days: int = 14) -> DataFrame:

@@ -49,14 +49,14 @@ def slide_window(table: PartitionedTable, fresh: DataFrame, as_of, date_col: str
     rows are written aside before the table changes.
     """
     yesterday = _date(as_of) - dt.timedelta(days=1)
-    day = table.stage(fresh.where(F.col(date_col) == F.lit(yesterday)))
-    log = CommitLog(table.spark, f"{table.location}/_dropped")
-    dropped = log.values(_date(as_of).isoformat())
-    if not dropped:
-        dropped = sorted(p[0] for p in table.partition_values() if _date(p[0]) < yesterday)[:1]
-        for date in dropped:
-            log.mark(_date(as_of).isoformat(), date)
-    table.replace_partitions(day, [(yesterday.isoformat(),), *[(d,) for d in dropped]], staged=True)
+    with table.staged(fresh.where(F.col(date_col) == F.lit(yesterday))) as day:
+        log = CommitLog(table.spark, f"{table.folder}/_dropped/{table.name}")
+        dropped = log.values(_date(as_of).isoformat())
+        if not dropped:
+            dropped = sorted(p[0] for p in table.partition_values() if _date(p[0]) < yesterday)[:1]
+            for date in dropped:
+                log.mark(_date(as_of).isoformat(), date)
+        table.replace_partitions(day, [(yesterday.isoformat(),), *[(d,) for d in dropped]], staged=True)
 
 
 SLIDE_COLUMNS = ["order_no", "topup_time", "span", "period", "snapshot", "part_no", "row_no", "event_date", "origin"]

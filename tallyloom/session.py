@@ -53,3 +53,9 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run of one job."""
     path = os.path.join(shared_dir(spark), "tallyloom", purpose, uuid.uuid4().hex[:12])
     return path
+
+
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller got from ``run_dir`` and has finished with."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions import times
-from tallyloom.session import ensure_codec_settings
+from tallyloom.session import ensure_codec_settings, run_dir
 from tallyloom.sources.landed import read_table
 from tallyloom.sources.specs import read_specs
 
@@ -148,12 +148,25 @@ def check_export_headers(files: DataFrame, specs: DataFrame) -> DataFrame:
 
 
 def quarantine(checked: DataFrame) -> DataFrame:
-    """Files of failed fetches, with their own status as the reason."""
-    return checked.where(~F.col("slice_ok")).select(*FETCH, "part_no", "file_id", "path", F.col("status").alias("reason"))
+    """Files that fail a check, with the reason; sound files of a failed fetch are ``slice_failed``."""
+    reason = F.when(F.col("status") != "ok", F.col("status")).when(~F.col("slice_ok"), "slice_failed")
+    return checked.select(*FETCH, "part_no", "file_id", "path", reason.alias("reason")).where("reason IS NOT NULL")
+
+
+def write_verdicts(files: DataFrame, specs: DataFrame, out_dir: str) -> DataFrame:
+    """Check every file once: all verdicts go to ``out_dir/files``, failing files to ``out_dir/quarantine``."""
+    checked = check_export_headers(files, specs).select(
+        *FETCH, "part_no", "file_id", "path", "status", "data_lines", "slice_ok"
+    )
+    checked.write.parquet(f"{out_dir}/files")
+    checked = files.sparkSession.read.schema(checked.schema).parquet(f"{out_dir}/files")
+    quarantine(checked).write.parquet(f"{out_dir}/quarantine")
+    return checked
 
 
 def run_check_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    checked = check_export_headers(read_export_files(spark, data_dir), read_specs(spark, data_dir))
+    out_dir = run_dir(spark, "check_export_headers")
+    checked = write_verdicts(read_export_files(spark, data_dir), read_specs(spark, data_dir), out_dir)
     return checked.select("file_id", "path", "status", "data_lines", "slice_ok")
 
 

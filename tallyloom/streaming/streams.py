@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +10,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.functions.naming import routed_table
-from tallyloom.plans.loads import LOAD_COLUMNS, checked_parts, load_slices
-from tallyloom.plans.tables import PartitionedTable, partition_filter
+from tallyloom.plans.loads import LOAD_COLUMNS, load_slices, stage_parts
+from tallyloom.plans.tables import PartitionedTable, partition_filter, touched_partitions
+from tallyloom.session import remove_run_dir, run_dir
+from tallyloom.sources.exports import SLICE
 from tallyloom.sources.landed import (
     LANDED_TABLES,
     POSITION,
@@ -25,11 +26,6 @@ from tallyloom.sources.landed import (
 SLICE_PARTITIONS = ["span", "period"]
 
 
-def _touched(batch: DataFrame, cols) -> set[tuple]:
-    # One row per slice the micro-batch touches.
-    return {tuple(str(v) for v in r) for r in batch.select(*cols).distinct().collect()}
-
-
 def _matching(table: PartitionedTable, cols, wanted: set[tuple]) -> DataFrame:
     return table.read().where(partition_filter(cols, wanted))
 
@@ -60,7 +56,7 @@ def merge_ticket_snapshots(table: PartitionedTable):
     spec = LANDED_TABLES["ticket_lines"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        slices = _touched(batch, SLICE_PARTITIONS)
+        slices = touched_partitions(batch, SLICE_PARTITIONS)
         if not slices:
             return
         incoming = with_business_date(with_event_time(batch, spec), spec)
@@ -88,7 +84,7 @@ def expire_tickets(table: PartitionedTable, as_of, horizon_days: int = 14, day_s
     cutoff = dt.date.fromisoformat(str(as_of)) - dt.timedelta(days=horizon_days)
     rows = table.read()
     expired = rows.where(F.col("business_date") < F.lit(cutoff))
-    slices = _touched(expired, SLICE_PARTITIONS)
+    slices = touched_partitions(expired, SLICE_PARTITIONS)
     if slices:
         kept = _matching(table, SLICE_PARTITIONS, slices).where(F.col("business_date") >= F.lit(cutoff))
         table.replace_partitions(kept, slices)
@@ -103,7 +99,7 @@ def append_once(table: PartitionedTable, source: str, display_name: str, route:
     def handle(batch: DataFrame, batch_id: int) -> None:
         incoming = with_business_date(with_event_time(distinct_records(batch), spec), spec)
         incoming = incoming.withColumn("target_table", routed_table(display_name, route, "business_date"))
-        slices = _touched(incoming, ["span", "period"])
+        slices = touched_partitions(incoming, ["span", "period"])
         if not slices:
             return
         stored = table.read().where(partition_filter(["span", "period"], slices))
@@ -125,44 +121,41 @@ def stream_daily_slices(
 
 # ---- raw export parts ---------------------------------------------------------------------------
 
-def ingest_exports(landing_dir: str, specs: DataFrame, table_for, staging_root: str):
+def ingest_exports(landing_dir: str, specs: DataFrame, table_for, quarantine: PartitionedTable):
     """``foreachBatch`` handler: reload every slice whose files arrived in the batch.
 
     A slice's parts can arrive in different batches, so each touched slice is parsed
     again from all of its parts landed so far; its newest snapshot wins, and a slice
-    whose newest fetch fails validation ends with no rows.
+    whose newest fetch fails validation ends with no rows and its files in ``quarantine``.
     """
-    slice_cols = ["category", "span", "period"]
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select(*slice_cols).distinct()
-        if touched.isEmpty():
+        slices = touched_partitions(batch, SLICE)
+        if not slices:
             return
         spark = batch.sparkSession
-        landed = spark.read.parquet(landing_dir).join(F.broadcast(touched), slice_cols, "left_semi")
-        records, _, _ = load_slices(checked_parts(landed, specs))
+        # The periods are literals, so that the contents of other periods' files aren't read.
+        landed = spark.read.parquet(landing_dir).where(F.col("period").isin(sorted({s[2] for s in slices})))
+        landed = landed.where(partition_filter(SLICE, slices))
+        records, loaded, quarantined = load_slices(stage_parts(spark, landed, specs))
+        quarantine.replace_partitions(quarantined, slices)
         # Parse the batch's slices once; each category then commits from the staged rows.
-        staged_path = f"{staging_root}/batch={batch_id}-{uuid.uuid4().hex[:8]}"
-        records.select(*LOAD_COLUMNS).write.partitionBy("category").parquet(staged_path)
-        staged = spark.read.schema(records.select(*LOAD_COLUMNS).schema).parquet(staged_path)
-        by_category: dict[str, list[tuple]] = {}
-        for category, span, period in _touched(touched, slice_cols):
-            by_category.setdefault(category, []).append((span, period))
-        for category, slices in sorted(by_category.items()):
-            rows = staged.where(F.col("category") == category).select(*LOAD_COLUMNS)
-            table_for(category).replace_partitions(rows, slices)
+        staged_path = run_dir(spark, "staging")
+        rows = records.select(*LOAD_COLUMNS)
+        rows.write.partitionBy("category").parquet(staged_path)
+        staged = spark.read.schema(rows.schema).parquet(staged_path)
+        for category in sorted({s[0] for s in slices}):
+            own = staged.where(F.col("category") == category).select(*LOAD_COLUMNS)
+            table_for(category).replace_partitions(own, [s[1:] for s in slices if s[0] == category], staged=True)
+        remove_run_dir(spark, staged_path)
 
     return handle
 
 
 def stream_exports(
-    spark: SparkSession, landing_dir: str, specs: DataFrame, table_for, checkpoint: str, files_per_batch: int = 1000
+    spark: SparkSession, landing_dir: str, specs: DataFrame, table_for, quarantine: PartitionedTable,
+    checkpoint: str, files_per_batch: int = 1000,
 ) -> StreamingQuery:
-    """Ingest raw export parts landed in ``landing_dir``, by landing order.
-
-    Parsed batches are staged next to the checkpoint before they are committed.
-    """
+    """Ingest raw export parts landed in ``landing_dir``, by landing order."""
     schema = spark.read.parquet(landing_dir).schema
     stream = _file_stream(spark, landing_dir, schema, files_per_batch)
-    handler = ingest_exports(landing_dir, specs, table_for, checkpoint.rstrip("/") + "_staging")
-    return _run(stream, handler, checkpoint)
+    return _run(stream, ingest_exports(landing_dir, specs, table_for, quarantine), checkpoint)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tallyloom.functions import times
 from tallyloom.operators.filters import month_to_date, next_n_days, rows_before, rows_since, year_to_date
 from tallyloom.operators.ordering import batch_payloads, batch_records, delete_batches, number_within
-from tallyloom.plans.loads import load_slices, checked_parts
+from tallyloom.plans.loads import checked_parts, download_slices, load_slices
 from tallyloom.plans.tables import new_table
+from tallyloom.session import run_dir
 from tallyloom.sources import exports
 from tallyloom.sources.cipher import decrypt, derive_key
 from tallyloom.sources.requests import request_frame, scan_slices, union_slices
@@ -98,6 +99,18 @@ def _load(spark, parts):
     return records.orderBy("load_pos").collect(), quarantined.collect()
 
 
+def test_header_only_slices_get_a_file_and_failed_ones_are_listed(spark):
+    # Made-up files: one with a header but no records, one of another day that isn't GBK.
+    header_only = _files(spark, [(0, "充值明细\n充值/续费日期,订单号,充值金额\n".encode("gbk"))])
+    broken = _files(spark, [(0, b"\x81")]).withColumn("period", F.lit("2024-01-03"))
+    out_dir = run_dir(spark, "test")
+    assert download_slices(checked_parts(header_only.union(broken), _specs(spark)), _specs(spark), out_dir) == ["C04"]
+    written = spark.read.option("recursiveFileLookup", "true").text(f"{out_dir}/category=C04").collect()
+    assert [r["value"] for r in written] == ['"充值/续费日期","订单号","充值金额"']
+    listed = spark.read.parquet(f"{out_dir}/_quarantine").collect()
+    assert [(r["period"], r["slice_reason"]) for r in listed] == [("2024-01-03", "bad_encoding")]
+
+
 def test_messy_export_parts(spark):
     rows, quarantined = _load(spark, [(0, PART0.encode("gbk")), (1, PART1.encode("gbk"))])
     assert not quarantined
@@ -220,7 +233,7 @@ def test_replace_partitions_commit(spark):
         assert sorted((r["v"], str(r["d"])) for r in table.read().collect()) == [("a", "2024-01-01"), ("x", "2024-01-02")]
     with pytest.raises(ValueError):
         table.replace_partitions(new, [("2024-01-05",)])
-    table.empty_partitions([(f"2024-01-{d:02d}",) for d in range(1, 20)])
+    table.drop_partitions([(f"2024-01-{d:02d}",) for d in range(1, 20)])
     assert table.read().count() == 0
 
 

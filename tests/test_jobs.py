@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
 
 import pytest
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 from tallyloom.operators import filters
 from tallyloom.operators.ordering import number_within
 from tallyloom.plans import backfill, tickets, windows
-from tallyloom.plans.tables import new_table
+from tallyloom.plans.cycle import daily_cycle
+from tallyloom.plans.tables import CommitLog, new_table
 from tallyloom.session import run_dir
 from tallyloom.sources import exports
 from tallyloom.sources.landed import current_records, first_fetch_records, load_current, read_landed
 
-from conftest import rows_of
+from conftest import data_root, rows_of
 
 
 def snapshot(table):
@@ -90,15 +92,54 @@ def test_results_do_not_depend_on_partition_count(spark, data_dir):
     assert counts[0] == counts[1]
 
 
-def test_resumed_backfill_commits_each_slice_once(spark, data_dir):
+def test_resumed_backfill_commits_each_slice_once(spark, data_dir, monkeypatch):
     root = run_dir(spark, "test_jobs")
-    partial = backfill.load_year_to_date(spark, data_dir, "2024-04-20", root, per_slice=True, max_slices=2)
-    first = partial.read().select("span", "period").distinct().count()
-    assert first <= 2
+    marked, mark = [], CommitLog.mark
+
+    def stop_after_two(log, name, value):
+        mark(log, name, value)
+        marked.append((name, value))
+        if len(marked) == 2:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(CommitLog, "mark", stop_after_two)
+    with pytest.raises(RuntimeError, match="stopped"):
+        backfill.load_year_to_date(spark, data_dir, "2024-04-20", root, per_slice=True)
     whole = backfill.load_year_to_date(spark, data_dir, "2024-04-20", root, per_slice=True)
-    again = backfill.load_year_to_date(spark, data_dir, "2024-04-20", root, per_slice=True)
+    assert len(marked) == len(set(marked)) > 2
     once = backfill.load_year_to_date(spark, data_dir, "2024-04-20", run_dir(spark, "test_jobs"))
-    assert snapshot(whole) == snapshot(again) == snapshot(once)
+    assert snapshot(whole) == snapshot(once)
+
+
+def test_dropping_many_partitions_leaves_the_other_files(spark):
+    first = dt.date(2024, 1, 1)
+    rows = spark.createDataFrame([(i, first + dt.timedelta(days=i)) for i in range(25)] + [(99, None)], "k int, d date")
+    table = new_table(spark, "test_jobs", "t", rows.schema, ["d"])
+    table.append(rows)
+    files = set(table.read().inputFiles())
+    table.drop_partitions([(first + dt.timedelta(days=i),) for i in range(-5, 20)])
+    assert {r["k"] for r in table.read().collect()} == {20, 21, 22, 23, 24, 99}
+    assert set(table.read().inputFiles()) < files
+    table.replace_partitions(rows.where("k = 99").withColumn("k", F.lit(100)), [(None,)])
+    assert {r["k"] for r in table.read().where("d IS NULL").collect()} == {100}
+    table.drop_partitions([(None,)])
+    assert table.read().where("d IS NULL").count() == 0
+
+
+def test_daily_cycle_goes_on_from_the_day_before(spark):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    root = run_dir(spark, "test_jobs")
+    daily_cycle(spark, data_dir, "2024-04-19", root)
+    tables = daily_cycle(spark, data_dir, "2024-04-20", root)
+    for name, table in tables["append_yesterday"].items():
+        loaded = {(r["span"], r["period"]) for r in table.read().select("span", "period").distinct().collect()}
+        days = read_landed(spark, data_dir, name).where("span = 'day'").select("period").distinct().collect()
+        assert loaded == {("day", r["period"]) for r in days} & {("day", "2024-04-18"), ("day", "2024-04-19")}
+    kept = load_current(spark, data_dir, "ticket_lines").where(F.col("business_date") >= "2024-04-06")
+    assert tables["apply_retention"].read().count() == kept.count()
+    # The window starts a day before the run date; what the first day refreshed stays.
+    schedule = tables["refresh_schedule"].read().where("origin = 'fresh'")
+    assert str(schedule.agg(F.min("period")).first()[0]) == "2024-04-18"
 
 
 def test_jobs_read_tables_anew_within_one_session(spark, tmp_path):
