@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECONDS_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
-DAY_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
+SECONDS_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})\z"
+DAY_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
 
 # Canonical text forms written back into cleaned exports.
 CANONICAL_SECONDS = "yyyy-MM-dd HH:mm:ss"

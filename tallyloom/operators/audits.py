@@ -17,7 +17,9 @@ from tallyloom.sources.landed import (
     load_current,
     load_records,
     read_landed,
+    read_table,
 )
+from tallyloom.sources.specs import read_specs
 from tallyloom.sources.store import first_piece, read_stored
 
 ALL_TABLES = tuple(LANDED_TABLES)
@@ -264,3 +266,49 @@ VERIFY_STORE_SYNC_SQL = (
     "FROM l FULL OUTER JOIN r ON l.ticket_no IS NOT DISTINCT FROM r.ticket_no "
     "WHERE coalesce(l.n, 0) <> coalesce(r.n, 0)"
 )
+
+
+# ---- slices fetched too early --------------------------------------------------------------
+
+def stale_slices(files: DataFrame, specs: DataFrame, as_of) -> DataFrame:
+    """Slices that have ended by ``as_of`` but whose newest fetch was made before they ended.
+
+    A day slice ends at its category's day start on the next day, a month slice at that hour
+    on the first of the next month. Files landed after ``as_of`` don't count, nor do slices of
+    unknown categories or whose period is no date. One small aggregate per slice; the files'
+    content isn't read.
+    """
+    as_of = F.lit(str(as_of)).cast("timestamp_ntz")
+    # The smallest of these pairs belongs to the highest snapshot's first file.
+    newest = files.where(F.col("landed_at") <= as_of).groupBy("category", "span", "period").agg(
+        F.min(F.struct((-F.col("snapshot")).alias("newest_first"), "landed_at")).alias("fetch")
+    )
+    last_day = F.when(F.col("span") == "day", times.parse_day("period")).when(
+        F.col("span") == "month", F.last_day(times.parse_day(F.concat("period", F.lit("-01"))))
+    )
+    # The catalogue is a fixed list of report categories.
+    starts = F.broadcast(specs.select("category", "day_start_hour"))
+    closed = F.date_add(last_day, 1).cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("day_start_hour"))
+    slices = newest.join(starts, "category").select(
+        "category", "span", "period", (-F.col("fetch.newest_first")).alias("snapshot"),
+        F.col("fetch.landed_at").alias("fetched_at"), closed.alias("closed_at"),
+    )
+    return slices.where((F.col("closed_at") <= as_of) & (F.col("fetched_at") < F.col("closed_at")))
+
+
+def run_stale_slices(spark: SparkSession, data_dir: str, as_of="2024-04-20 08:15:00") -> DataFrame:
+    """Report slices to fetch again."""
+    return stale_slices(read_table(spark, data_dir, "report_files"), read_specs(spark, data_dir), as_of)
+
+
+STALE_SLICES_SQL = (
+    "WITH f AS (SELECT * FROM report_files WHERE landed_at <= TIMESTAMP '2024-04-20 08:15:00'), "
+    "m AS (SELECT category, span, period, max(snapshot) AS snapshot FROM f GROUP BY ALL), "
+    "n AS (SELECT category, span, period, snapshot, min(landed_at) AS fetched_at "
+    "FROM f JOIN m USING (category, span, period, snapshot) GROUP BY ALL), "
+    "c AS (SELECT n.*, CASE span WHEN 'day' THEN try_strptime(period, '%Y-%m-%d') + INTERVAL 1 DAY "
+    "WHEN 'month' THEN try_strptime(period || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH END "
+    "+ to_hours(day_start_hour) AS closed_at FROM n JOIN category_specs USING (category)) "
+    "SELECT category, span, period, snapshot, fetched_at, closed_at FROM c "
+    "WHERE closed_at <= TIMESTAMP '2024-04-20 08:15:00' AND fetched_at < closed_at"
+)

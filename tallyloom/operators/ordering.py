@@ -32,12 +32,14 @@ _ID, _PART, _FIRST, _BEFORE = "__row_id", "__part", "__first_id", "__rows_before
 
 
 def number_within(
-    df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str = "pos"
+    df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str = "pos", many_groups: bool = False
 ) -> DataFrame:
     """Add ``name``: the 1-based place of each row within ``group`` by ``order``.
 
     ``order`` must break every tie (end with a unique key) for a stable result.
     ``group`` may be empty to number the whole frame; a null group value is a group too.
+    ``many_groups`` says that the number of groups grows with the data, so that their offsets
+    are not broadcast.
     """
     group = list(group)
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
@@ -60,11 +62,12 @@ def number_within(
         Window.unboundedPreceding, -1
     )
     offsets = counts.withColumn(_BEFORE, F.coalesce(F.sum("__n").over(w), F.lit(0))).drop("__n")
-    # One row per (sort partition, group) pair: bounded by partitions plus groups.
+    # One row per (sort partition, group) pair: bounded by partitions plus groups. A group that
+    # fills many sort partitions is spread over as many join keys.
     keys = [_PART, *group]
     offsets = offsets.toDF(*[f"__own_{i}" for i in range(len(keys))], _FIRST, _BEFORE)
     same = [F.col(c).eqNullSafe(F.col(f"__own_{i}")) for i, c in enumerate(keys)]
-    joined = ided.join(F.broadcast(offsets), same, "inner")
+    joined = ided.join(offsets if many_groups else F.broadcast(offsets), same, "inner")
     pos = F.col(_ID) - F.col(_FIRST) + F.col(_BEFORE) + F.lit(1)
     return joined.select(*df.columns, pos.alias(name))
 

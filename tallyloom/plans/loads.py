@@ -24,6 +24,7 @@ from tallyloom.operators.ordering import number_within
 from tallyloom.plans.tables import PartitionedTable
 from tallyloom.session import remove_run_dir, run_dir
 from tallyloom.sources import exports as E
+from tallyloom.sources.landed import read_table
 from tallyloom.sources.specs import read_specs
 
 LOAD_COLUMNS = [
@@ -54,17 +55,27 @@ def stage_parts(spark: SparkSession, files: DataFrame, specs: DataFrame) -> Data
     return spark.read.schema(parts.schema).parquet(path)
 
 
-def load_slices(parts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Parse checked parts into records.
+def sound_records(parts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Parse the checked parts of every slice fetch that passes its checks.
 
     Returns ``(records, loaded, quarantined)``: the records with ``event_time`` and
-    ``load_pos``; one row per loaded slice fetch; one row per file of a failed fetch.
+    ``time2``; one row per loaded slice fetch; one row per file of a failed fetch.
     """
     verdicts = E.fetch_verdicts(parts)
     good = verdicts.where(F.col("slice_ok")).select(*E.FETCH)
     # One row per slice fetch: bounded by categories times calendar periods.
     loadable = parts.join(F.broadcast(good), E.FETCH, "left_semi").where(F.col("n_kept") >= 2)
     records = E.timed_records(E.read_ragged_csv(loadable))
+    failed = verdicts.where(~F.col("slice_ok")).select(*E.FETCH, F.col("reason").alias("slice_reason"))
+    quarantined = parts.join(F.broadcast(failed), E.FETCH).select(
+        *E.FETCH, "part_no", "file_id", "path", "status", "slice_reason"
+    )
+    return records, good, quarantined
+
+
+def load_slices(parts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """As ``sound_records``, with ``load_pos``, each record's place by time within its slice."""
+    records, good, quarantined = sound_records(parts)
     order = [
         F.col("event_time").asc_nulls_first(),
         F.col("time2").asc_nulls_first(),
@@ -72,10 +83,6 @@ def load_slices(parts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         F.col("record_no").asc(),
     ]
     numbered = number_within(records, E.SLICE, order, "load_pos")
-    failed = verdicts.where(~F.col("slice_ok")).select(*E.FETCH, F.col("reason").alias("slice_reason"))
-    quarantined = parts.join(F.broadcast(failed), E.FETCH).select(
-        *E.FETCH, "part_no", "file_id", "path", "status", "slice_reason"
-    )
     numbered = numbered.withColumn("load_pos", F.col("load_pos").cast("int"))
     return numbered.select(*LOAD_COLUMNS), good, quarantined
 
@@ -288,6 +295,6 @@ def download_goods_operations(
 
 
 def run_download_goods_operations(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = E.read_export_files(spark, data_dir)
+    files = read_table(spark, data_dir, "report_files")
     out_dir = run_dir(spark, "goods_operations")
     return download_goods_operations(spark, files, read_specs(spark, data_dir), out_dir)

@@ -30,6 +30,11 @@ class CategorySpec:
     def loadable(self) -> bool:
         return bool(self.columns)
 
+    @property
+    def routed(self) -> bool:
+        """Whether the category's records go into maintained tables."""
+        return self.loadable and self.route is not None
+
 
 def read_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "category_specs")

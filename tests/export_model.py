@@ -48,15 +48,17 @@ def decode(content: bytes):
         return None
 
 
-def load(data_dir: str):
-    files = pd.read_parquet(f"{data_dir}/export_files.parquet")
+def load(data_dir: str, table: str = "export_files", keep=None):
+    """The files of ``table``, or those of them that ``keep`` selects, and the catalogue."""
+    files = pd.read_parquet(f"{data_dir}/{table}.parquet")
+    files = files[keep(files)] if keep else files
     specs = pd.read_parquet(f"{data_dir}/category_specs.parquet")
     spec = {r.category: r for r in specs.itertuples()}
     return files, spec
 
 
-def part_rows(data_dir: str):
-    files, spec = load(data_dir)
+def part_rows(data_dir: str, **source):
+    files, spec = load(data_dir, **source)
     out = []
     for f in files.itertuples():
         text = decode(bytes(f.content))
@@ -121,9 +123,9 @@ def combine_parts(data_dir):
     return out
 
 
-def records(data_dir):
+def records(data_dir, **source):
     """(category, span, period, snapshot, part_no, record_no, n_fields, cells, spec) per record."""
-    parts, spec = part_rows(data_dir)
+    parts, spec = part_rows(data_dir, **source)
     ok = fetch_ok(parts)
     out = []
     for p in newest(parts):
