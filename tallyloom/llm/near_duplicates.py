@@ -100,10 +100,17 @@ def _neighbours(rows: Sequence[tuple[bytes, bytes]]) -> Iterator[tuple[bytes, by
 
 
 def _candidates(sets: DataFrame) -> DataFrame:
-    """Pairs ``a > b`` of set keys that are neighbours in some tree's order."""
+    """Pairs ``a > b`` of set keys that are neighbours in some tree's order.
+
+    Sets with the same values in a tree, such as many copies of one text, are in an order of
+    that tree's own (by another part of their keys), so each meets other ones in every tree.
+    """
     width = DEPTH * _VALUE_BYTES
     place = [
-        F.concat(F.lit(bytes([tree])), F.substring("signature", 1 + tree * width, width)) for tree in range(TREES)
+        F.concat(
+            F.lit(bytes([tree])), F.substring("signature", 1 + tree * width, width), F.substring("key", 1 + tree, 4)
+        )
+        for tree in range(TREES)
     ]
     forest = sets.select(F.explode(F.array(*place)).alias("place"), "key")
     ordered = forest.repartitionByRange("place", "key").sortWithinPartitions("place", "key")
