@@ -5,6 +5,10 @@ distinct sets by its own sequence of MinHash values. Similar sets share a long p
 stand near each other; where many sets share a prefix, the order goes by deeper values, so
 neighbours there are alike to a greater depth. Neighbours are candidates, and a candidate
 pair is a link only if its full sets are similar enough.
+
+Where more sets share a prefix than neighbours are looked at, a set may be similar only to one
+that stands far away, as edited copies are to their original but not to each other. There all
+sets that the neighbours have not brought together are compared, block by block.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,6 +33,9 @@ DEPTH = 6
 # they do so in none of 16 trees happens to one pair in 100,000.
 LEAST_DEPTH = 3
 REACH = 3  # neighbours looked at on either side
+# Sets compared at once hold about so many shingles on each side; a set counts as SET_COST more.
+BLOCK = 1 << 17
+SET_COST = 128
 _VALUE_BYTES = 4
 
 
@@ -174,6 +182,99 @@ def _links(candidates: DataFrame, sets: DataFrame, similarity: int) -> DataFrame
         share *= 4
 
 
+def _shared(row: np.ndarray, shingles: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """How many shingles each of the sets ``x`` has in common with each of ``y``.
+
+    ``row`` names the set of each of the ``shingles``.
+    """
+    column = np.unique(shingles, return_inverse=True)[1]
+    useful = np.bincount(column) > 1
+    for side in (x, y):
+        useful &= np.bincount(column[np.isin(row, side)], minlength=len(useful)) > 0
+    keep = useful[column]
+    row, column = row[keep], (np.cumsum(useful) - 1)[column[keep]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((len(x), len(y)))
+    width = 4096
+    for begin in range(0, int(useful.sum()), width):
+        part = slice(*np.searchsorted(column, (begin, begin + width)))
+        has = np.zeros((max(x.max(), y.max()) + 1, width), np.float32)
+        has[row[part], column[part] - begin] = 1
+        shared += has[x] @ has[y].T
+    return shared
+
+
+def _compare_blocks(similarity: int):
+    """Links between the components of two blocks of sets that share a tree's first values."""
+    schema = pa.schema([("a", pa.binary()), ("b", pa.binary())])
+
+    def compare(table: pa.Table) -> pa.Table:
+        tree, low, high = (table[name][0].as_py() for name in ("tree", "low", "high"))
+        block = table["block"].to_numpy()
+        x, y = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        roots = table["root"].combine_chunks().dictionary_encode()
+        own = roots.indices.to_numpy().astype(np.int64)
+        size = pc.list_value_length(table["shingles"]).to_numpy().astype(np.int64)
+        total = size[x, None] + size[y]
+        alike = (own[x, None] != own[y]) & (100 * np.minimum(size[x, None], size[y]) >= similarity * np.maximum(size[x, None], size[y]))
+        # Sets that meet in an earlier tree too are compared there.
+        codes = pc.list_flatten(table["codes"]).to_numpy().reshape(-1, TREES)
+        for earlier in range(tree):
+            alike &= codes[x, earlier, None] != codes[y, earlier]
+        if not alike.any():
+            return schema.empty_table()
+        shared = _shared(np.repeat(np.arange(len(size)), size), pc.list_flatten(table["shingles"]).to_numpy(), x, y)
+        alike &= 100 * shared >= similarity * (total - shared)
+        # Each set takes the lowest component that it is linked with, directly or through others.
+        lowest, before = own.copy(), None
+        while before is None or (lowest != before).any():
+            before = lowest.copy()
+            lowest[x] = np.minimum(lowest[x], np.where(alike, lowest[y], len(own)).min(axis=1))
+            lowest[y] = np.minimum(lowest[y], np.where(alike, lowest[x, None], len(own)).min(axis=0))
+        links = np.unique(np.column_stack([own, lowest])[own != lowest], axis=0)
+        return pa.table([roots.dictionary.take(pa.array(links[:, i])) for i in (0, 1)], schema=schema)
+
+    return compare
+
+
+def _crowded_links(sets: DataFrame, full: DataFrame, roots: DataFrame, similarity: int) -> DataFrame:
+    """Links that neighbours in a tree's order miss, as pairs of roots.
+
+    Where more sets share a tree's first values than neighbours are looked at, they are dealt
+    out to blocks, and each pair of blocks is compared in a group of its own. The largest
+    component there has its own blocks, which need no comparison with each other.
+    """
+    width = DEPTH * _VALUE_BYTES
+    prefixes = [F.substring("signature", 1 + tree * width, LEAST_DEPTH * _VALUE_BYTES) for tree in range(TREES)]
+    members = full.select("key", (F.size("shingles") + SET_COST).alias("cost"))
+    members = members.join(sets.select("key", F.array(*map(F.xxhash64, prefixes)).alias("codes")), "key")
+    members = members.join(roots.withColumnRenamed("node", "key"), "key", "left")
+    members = saved(members.withColumn("root", F.coalesce("root", "key")), "members")
+
+    places = members.select("key", "root", "codes", "cost", F.posexplode("codes").alias("tree", "code"))
+    region = ["tree", "code"]
+    crowds = places.groupBy(*region, "root").agg(F.count("*").alias("n"), F.sum("cost").alias("cost"))
+    crowds = crowds.groupBy(*region).agg(
+        F.sum("n").alias("n"), F.sum("cost").alias("all"), F.max(F.struct("cost", "root")).alias("main")
+    )
+    apart = crowds.where((F.col("n") > REACH + 1) & (F.col("all") > F.col("main.cost"))).select(
+        *region,
+        F.col("main.root").alias("main"),
+        F.ceil(F.col("main.cost") / BLOCK).alias("inner"),
+        F.ceil((F.col("all") - F.col("main.cost")) / BLOCK).alias("outer"),
+    )
+    is_main, spread = F.col("root") == F.col("main"), F.xxhash64("key")
+    block = F.when(is_main, F.pmod(spread, "inner")).otherwise(F.col("inner") + F.pmod(spread, "outer"))
+    first = F.when(is_main, F.col("inner")).otherwise(0)
+    others = F.explode(F.sequence(first, F.col("inner") + F.col("outer") - 1)).alias("other")
+    dealt = places.join(saved(apart, "crowds"), region).withColumn("block", block)
+    dealt = dealt.select(*region, "key", "root", "codes", "block", others)
+    dealt = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+    compared = dealt.join(full, "key").groupBy(*region, "low", "high")
+    return saved(compared.applyInArrow(_compare_blocks(similarity), "a binary, b binary"), "crowded-links")
+
+
 def group_near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80) -> DataFrame:
     """For every row of ``docs``: the group of near duplicates that it belongs to.
 
@@ -203,9 +304,13 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80)
     same_row = (rows["doc_id"].eqNullSafe(wanted["doc_id"])) & (F.xxhash64(rows["text"]) == wanted["text_hash"])
     texts = rows.join(wanted, same_row).select("key", "text")
     full = saved(texts.select("key", _shingles(F.col("text"), words).alias("shingles")), "shingles")
-    roots = _links(candidates, full.dropDuplicates(["key"]), similarity)
+    full = full.dropDuplicates(["key"])
+    roots = _links(candidates, full, similarity)
 
     if roots is not None:
+        more = _crowded_links(sets, full, roots, similarity)
+        if not more.isEmpty():
+            roots = connected_components(roots.toDF("a", "b").unionAll(more))
         described = described.join(roots.withColumnRenamed("node", "key"), "key", "left")
     else:
         described = described.withColumn("root", F.lit(None).cast("binary"))

@@ -59,6 +59,22 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.drop_near_duplicates(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 5_000])
+def test_edited_copies_are_linked_through_their_original(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)  # 5,000: the copies fill several blocks
+    rng = random.Random(5)
+    original = [f"w{i}" for i in range(200)]
+    docs: list[tuple[int, str | None]] = [(150, " ".join(original))]
+    for copy in range(150):
+        words = list(original)
+        for place in rng.sample(range(5, 195, 6), 4):
+            words[place] = f"edit{copy}"
+        docs.append((copy, " ".join(words)))
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates.group_near_duplicates(df).collect()}
+    assert found == _linked(docs, 5) == dict.fromkeys(range(151), 0)
+
+
 @pytest.mark.parametrize("at_once", [10_000, 5])
 def test_repeats_equal_brute_force(spark, monkeypatch, at_once):
     monkeypatch.setattr(repeats, "HULLS_AT_ONCE", at_once)  # 5: most cores are compared in rows
