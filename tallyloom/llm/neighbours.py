@@ -6,6 +6,9 @@ own, and the order is cut into windows of equal size. A query is compared with t
 falls into and its neighbours on every curve; then with windows twice as far away, again and
 again, until a round finds it no better neighbour or the curve ends. Clustered vectors are
 done after a round or two; vectors without structure need most windows, on any method.
+
+Queries with equal vectors are searched as one, for one neighbour more than asked for, since
+each of them may find itself.
 """
 
 from __future__ import annotations
@@ -110,22 +113,21 @@ def _compare(k: int):
     def compare(vectors: pa.Table, queries: pa.Table) -> pa.Table:
         if not len(vectors) or not len(queries):
             return schema.empty_table()
-        ids, own = (t["id"].to_numpy() for t in (vectors, queries))
+        ids, asking = (t["id"].to_numpy() for t in (vectors, queries))
         v, q = _matrix(vectors["v"]), _matrix(queries["v"])
         floor = queries["floor"].to_numpy()
         found = []
         for i in range(0, len(q), 512):
             scores = q[i : i + 512] @ v.T
-            scores[own[i : i + 512, None] == ids[None, :]] = -np.inf
             least = floor[i : i + 512]
             if len(v) > k:
                 least = np.maximum(least, np.partition(scores, len(v) - k, axis=1)[:, len(v) - k])
             # A product of matrices may round each sum its own way; the exact order comes after.
-            a, b = np.nonzero((scores >= least[:, None] - 1e-9 * np.abs(scores)) & (scores > -np.inf))
+            a, b = np.nonzero(scores >= least[:, None] - 1e-9 * np.abs(scores))
             found.append((a + i, b))
         a, b = (np.concatenate([f[j] for f in found]) for j in (0, 1))
         exact = np.concatenate([(q[a[i : i + 65536]] * v[b[i : i + 65536]]).sum(axis=1) for i in range(0, len(a), 65536)] or [[]])
-        return pa.table([own[a], ids[b], exact], schema=schema)
+        return pa.table([asking[a], ids[b], exact], schema=schema)
 
     return compare
 
@@ -143,11 +145,14 @@ def nearest(
     spark = vectors.sparkSession
     points = saved(_usable(pick(vectors, id="vec_id", v="embedding")), "vectors")
     largest = points.agg(F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))).first()[0]
-    is_query = F.col("id") % every == 0
+    asked = points.where(F.col("id") % every == 0)
+    # One query stands for all that have its very vector.
+    queries = saved(asked.groupBy("v").agg(F.min("id").alias("id")).select("id", "v"), "queries")
+    wanted = k + 1
     # Of equal vectors, only the first k + 1 can be among anyone's k nearest.
     copies = F.row_number().over(Window.partitionBy("v").orderBy("id"))
-    candidates = points.withColumn("copy", copies).where(F.col("copy") <= k + 1).drop("copy")
-    both = candidates.withColumn("query", F.lit(False)).unionAll(points.where(is_query).withColumn("query", F.lit(True)))
+    candidates = points.withColumn("copy", copies).where(F.col("copy") <= wanted).drop("copy")
+    both = candidates.withColumn("query", F.lit(False)).unionAll(queries.withColumn("query", F.lit(True)))
     placed = both.select("id", "v", "query", F.posexplode(_places(F.col("v"), (largest or 1.0) ** 0.5, F.col("query"))).alias("curve", "place"))
     ordered = number_within(placed, ["curve"], [F.col("place"), F.col("id"), F.col("query")], "nth")
     ordered = saved(ordered.withColumn("window", F.floor((F.col("nth") - 1) / window_rows)).drop("place", "nth"), "curves")
@@ -157,8 +162,8 @@ def nearest(
     asking = ordered.where("query").select("curve", "window", "id", "v").toDF("curve", "window", "id", "v")
 
     schema = "query_id long, vec_id long, score double"
-    best = spark.createDataFrame([], schema + ", round int")
-    floors = points.where(is_query).select("id", F.lit(float("-inf")).alias("floor"))
+    best = spark.createDataFrame([], schema + ", round int, rank int")
+    floors = queries.select("id", F.lit(float("-inf")).alias("floor"))
     near, far, turn = 0, 1, 0
     while last is not None and near <= last:
         steps = [s for s in range(-far, far + 1) if abs(s) >= near]
@@ -169,27 +174,30 @@ def nearest(
         visits = visits.where(F.col("window").between(0, last)).drop("i", "step")
         windows = there.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long"))))
         keys = ("curve", "window", "slice")
-        found = windows.groupBy(*keys).cogroup(visits.groupBy(*keys)).applyInArrow(_compare(k), schema)
-        merged = best.unionAll(found.withColumn("round", F.lit(turn)))
+        found = windows.groupBy(*keys).cogroup(visits.groupBy(*keys)).applyInArrow(_compare(wanted), schema)
+        merged = best.drop("rank").unionAll(found.withColumn("round", F.lit(turn)))
         merged = merged.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"), F.min("round").alias("round"))
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         best = saved(
-            merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k), "nearest"
+            merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= wanted), "nearest"
         )
         # Who has found a better neighbour in this round, or too few so far, looks further.
         state = best.groupBy("query_id").agg(
             F.max("round").alias("latest"), F.count("*").alias("n"), F.min("score").alias("lowest")
         )
-        open_ = (F.col("n") < k) | (F.col("latest") == turn)
-        floors = state.where(open_).select(
-            F.col("query_id").alias("id"), F.when(F.col("n") < k, float("-inf")).otherwise(F.col("lowest")).alias("floor")
+        state = queries.select(F.col("id").alias("query_id")).join(state, "query_id", "left")
+        few = F.coalesce(F.col("n"), F.lit(0)) < wanted
+        floors = state.where(few | (F.col("latest") == turn)).select(
+            F.col("query_id").alias("id"), F.when(few, float("-inf")).otherwise(F.col("lowest")).alias("floor")
         )
         if floors.isEmpty():
             break
-        best = best.drop("rank")
         near, far, turn = far + 1, 2 * far + 1, turn + 1
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return best.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
+    found = best.groupBy("query_id").agg(F.array_sort(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("found"))
+    found = queries.join(found, queries["id"] == found["query_id"]).select("v", "found")
+    others = F.slice(F.filter("found", lambda x: x["vec_id"] != F.col("id")), 1, k)
+    answers = asked.join(found, "v").select(F.col("id").alias("query_id"), F.posexplode(others).alias("nth", "near"))
+    return answers.select("query_id", (F.col("nth") + 1).alias("rank"), "near.vec_id", "near.score")
 
 
 def run_find_nearest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,3 +139,15 @@ def test_nearest_with_odd_vectors_and_ties(spark):
         (20, 6, 3.0), (20, 21, 1.0), (20, 22, 1.0), (40, 6, 3.0), (40, 20, 1.0), (40, 21, 1.0)
     ]
     assert neighbours.nearest(df.limit(0), every=20).count() == 0
+
+
+def test_queries_far_from_all_candidates_get_neighbours(spark):
+    same = [(i, [1.0, 0.0, 0.0]) for i in range(600)]
+    # Short vectors are candidates at one place of the curve and queries at another.
+    short = [(i, [0.0, 0.001, i * 1e-8]) for i in range(600, 1000)]
+    df = spark.createDataFrame(same + short, "vec_id long, embedding array<double>")
+    found: dict[int, list[int]] = {}
+    for r in neighbours.nearest(df, every=2, k=3, window_rows=16).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    assert {i: len(ids) for i, ids in found.items()} == dict.fromkeys(range(0, 1000, 2), 3)
+    assert all(found[i] == [j for j in range(4) if j != i][:3] for i in range(0, 600, 2))
