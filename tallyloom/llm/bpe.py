@@ -14,11 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.llm.byte_vocabulary import slices
 from tallyloom.llm.pieces import PieceMemo
-from tallyloom.llm.texts import in_chunks, list_array, pick
+from tallyloom.llm.texts import CHARS_AT_ONCE, in_chunks, list_array, pick
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -106,8 +107,14 @@ class Codec:
         return [np.array(merge(piece.encode(), self.ranks), "<u4").tobytes() for piece in pieces]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All ids, the byte of its text at which each token begins, and the ids per text."""
-        encoded = self.memo.encode_texts(texts)
+        """All ids, the byte of its text at which each token begins, and the ids per text.
+
+        A very long text is split into pieces a part at a time.
+        """
+        encoded = self.memo.encode_texts(["" if len(text) > CHARS_AT_ONCE else text for text in texts])
+        for i, text in enumerate(texts):
+            if len(text) > CHARS_AT_ONCE:
+                encoded[i] = b"".join(self.memo.encode_texts([part])[0] for part in slices(text, CHARS_AT_ONCE))
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         ids = np.frombuffer(b"".join(encoded), "<u4").astype(np.int32)
         begins = np.cumsum(self.sizes[ids]) - self.sizes[ids]
@@ -126,64 +133,42 @@ class Codec:
         return out.tobytes()
 
 
-class BytePairEncoding:
-    """Columns of token ids from columns of text, and of bytes from token ids.
-
-    ``ranks`` maps each token's bytes to its id and must hold all single bytes; it goes to
-    the executors as a broadcast of a few MB, whatever the size of the data.
-    """
-
-    def __init__(self, spark: SparkSession, ranks: dict[bytes, int]):
-        self.codec = spark.sparkContext.broadcast(Codec(ranks))
+def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``doc_id``, ``ids``, ``offsets``, ``decoded`` and ``intact`` of every row of ``docs``.
 
-    def encode(self, text: Column) -> Column:
-        """``struct<ids: array<int>, offsets: array<int>>``; a null text is an empty one.
+    ``ranks`` maps each token's bytes to its id and must hold all single bytes; it goes to the
+    executors as a broadcast of a few MB, whatever the size of the data. ``offsets`` are the
+    bytes of the UTF-8 text at which the tokens begin, ``decoded`` the bytes that the ids and
+    offsets give back, and ``intact`` says whether they are the text's.
 
-        ``offsets`` are the bytes of the UTF-8 text at which the tokens begin.
-        """
-        shared = self.codec
-
-        @F.arrow_udf("struct<ids: array<int>, offsets: array<int>>")
-        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for batch in batches:
-                parts = [shared.value.encode(chunk) for chunk in in_chunks(batch)]
-                counts = np.concatenate([p[2] for p in parts] or [[]])
-                columns = [
-                    list_array(counts, pa.array(np.concatenate([p[i] for p in parts] or [[]]), pa.int32()))
-                    for i in (0, 1)
-                ]
-                yield pa.StructArray.from_arrays(columns, ["ids", "offsets"])
-
-        return encode(text)
-
-    def decode(self, ids: Column, offsets: Column) -> Column:
-        """The bytes of the tokens, which need not be whole texts; null if either is null."""
-        shared = self.codec
-
-        @F.arrow_udf("binary")
-        def decode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            for ids, offsets in batches:
-                yield pa.array(
+    Rows are taken as they come: null and repeated ``doc_id`` stay, a null text counts as
+    empty, further columns are left out, and an empty table gives an empty one.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(Codec(ranks))
+    rows = pick(docs, doc_id="doc_id", text="text")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = shared.value
+        for batch in batches:
+            row = 0
+            for texts in in_chunks(batch["text"]):
+                ids, offsets, counts = codec.encode(texts)
+                ends = np.cumsum(counts)
+                decoded = [codec.decode(ids[e - n : e], offsets[e - n : e]) for e, n in zip(ends, counts)]
+                yield pa.RecordBatch.from_arrays(
                     [
-                        shared.value.decode(i.values.to_numpy(), o.values.to_numpy()) if i.is_valid and o.is_valid else None
-                        for i, o in zip(ids, offsets)
+                        batch["doc_id"].slice(row, len(texts)),
+                        list_array(counts, pa.array(ids)),
+                        list_array(counts, pa.array(offsets, pa.int32())),
+                        pa.array(decoded, pa.binary()),
+                        pa.array([d == text.encode() for d, text in zip(decoded, texts)], pa.bool_()),
                     ],
-                    pa.binary(),
+                    ["doc_id", "ids", "offsets", "decoded", "intact"],
                 )
+                row += len(texts)
 
-        return decode(ids, offsets)
-
-
-def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``doc_id``, ``ids``, ``offsets`` and ``decoded`` of every row of ``docs``.
-
-    Rows are taken as they come: null and repeated ``doc_id`` stay, a null text counts as
-    empty, further columns are left out, and an empty table gives an empty one.
-    """
-    coder = BytePairEncoding(docs.sparkSession, ranks)
-    tokens = pick(docs, doc_id="doc_id", text="text").select("doc_id", coder.encode(F.col("text")).alias("t"))
-    encoded = tokens.select("doc_id", "t.ids", "t.offsets")
-    return encoded.withColumn("decoded", coder.decode(F.col("ids"), F.col("offsets")))
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(encode, f"doc_id {kind}, ids array<int>, offsets array<int>, decoded binary, intact boolean")
 
 
 def run_encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

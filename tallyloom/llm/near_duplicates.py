@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.components import connected_components
 from tallyloom.llm.tables import saved
-from tallyloom.llm.texts import in_chunks, list_array, pick
+from tallyloom.llm.texts import in_chunks, list_array, numbered, pick, position
 
 TREES = 16
 DEPTH = 6
@@ -329,15 +329,14 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80)
     """
     groups = group_near_duplicates(docs, words, similarity)
     first = groups.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")).alias("kept"))
-    keys = pick(docs, doc_id="doc_id", text="text").columns
-    names = docs.columns
-    plain = docs.toDF(*[f"c{i}" for i in range(len(names))])
-    at = {key: f"c{[n.lower() for n in names].index(key)}" for key in keys}
-    hashed = plain.withColumn("text_hash", F.xxhash64(at["text"]))
     kept = first.select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_hash").alias("kept_hash"))
-    same = hashed[at["doc_id"]].eqNullSafe(kept["kept_id"]) & (hashed["text_hash"] == kept["kept_hash"])
-    one_each = hashed.join(kept, same, "left_semi").dropDuplicates([at["doc_id"], "text_hash"])
-    return one_each.drop("text_hash").toDF(*names)
+    names = docs.columns
+    plain = numbered(docs)
+    doc_id, text = (plain[f"c{position(names, name)}"] for name in ("doc_id", "text"))
+    hashed = plain.select("*", doc_id.alias("own_id"), F.xxhash64(text).alias("text_hash"))
+    same = hashed["own_id"].eqNullSafe(kept["kept_id"]) & (hashed["text_hash"] == kept["kept_hash"])
+    one_each = hashed.join(kept, same, "left_semi").dropDuplicates(["own_id", "text_hash"])
+    return one_each.drop("own_id", "text_hash").toDF(*names)
 
 
 def run_group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,20 +32,24 @@ def list_array(sizes: Sequence[int], values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def position(names: Sequence[str], name: str) -> int:
+    """The place of the column ``name``: of the exact name if it is there, else of another case."""
+    return names.index(name) if name in names else [n.lower() for n in names].index(name.lower())
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with its columns called ``c0``, ``c1`` and so on, which never clash."""
+    return df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+
+
 def pick(df: DataFrame, **columns: str) -> DataFrame:
     """Only the named columns, under new names: ``pick(df, id="doc_id")``.
 
     Columns are found by their exact name first and by position after that, so columns that
     differ in case only, or stand twice, do no harm. The first column of a name counts.
     """
-    names = df.columns
-    lower = [n.lower() for n in names]
-    plain = df.toDF(*[f"c{i}" for i in range(len(names))])
-
-    def position(name: str) -> int:
-        return names.index(name) if name in names else lower.index(name.lower())
-
-    return plain.select(*[plain[f"c{position(old)}"].alias(new) for new, old in columns.items()])
+    plain = numbered(df)
+    return plain.select(*[plain[f"c{position(df.columns, old)}"].alias(new) for new, old in columns.items()])
 
 
 def free_name(df: DataFrame, name: str) -> str:

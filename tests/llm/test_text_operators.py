@@ -45,9 +45,19 @@ def test_byte_pair_encoding_equals_the_library_and_decodes(spark, folder, odd_do
         if i != 3:
             assert by_id[i]["ids"] == library.encode_ordinary(text or "")
             assert bytes(by_id[i]["decoded"]) == (text or "").encode()
+    assert all(r["intact"] for r in rows)
     assert bpe.encode_documents(odd_docs.limit(0), ranks).count() == 0
 
 
+def test_byte_pair_encoding_of_a_text_of_several_megabytes(spark, folder):
+    ranks = bpe.read_ranks(os.path.join(folder, bpe.RANKS_FILE))
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    text = " ".join(f"Line {i}, it's  ünlike\n others." for i in range(100_000))
+    row = bpe.encode_documents(spark.createDataFrame([(1, text), (2, "short")], "doc_id long, text string"), ranks).where("doc_id = 1").first()
+    assert row["ids"] == library.encode_ordinary(text)
+    assert bytes(row["decoded"]) == text.encode()
+
+
 def test_huffman_codes_are_optimal_within_their_limit():
     counts = np.array([1, 1, 2, 3, 5, 8, 13, 0, 21])
     free, tight = huffman.code_lengths(counts, 20), huffman.code_lengths(counts, 4)
