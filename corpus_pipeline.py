@@ -3,23 +3,37 @@
 Each stage takes a session, the documents it is to work on and the folder of the other
 tables, and returns a DataFrame, which is written before the next stage reads it. All stages
 but the last keep the columns of the documents.
+
+A null text counts as an empty one; it passes every stage but the first, whose model judges it.
+Rows that repeat a ``doc_id`` are documents of their own. Columns may differ in case only, and
+an empty table passes all stages as one.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm import bpe, decontaminate, near_duplicates, quality, secrets
 from tallyloom.llm.tables import saved
+from tallyloom.llm.texts import numbered, position
+
+
+def _text(docs: DataFrame) -> tuple[DataFrame, Column, Callable[[DataFrame], DataFrame]]:
+    """``docs`` under names that can't clash, its text, and a function that brings its names back."""
+    names = docs.columns
+    plain = numbered(docs)
+    return plain, plain[f"c{position(names, 'text')}"], lambda df: df.toDF(*names)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely bad than good by a model trained on ``labels``."""
     model = quality.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.where(quality.quality_score(spark, F.col("text"), model) >= 0.5)
+    plain, text, named = _text(docs)
+    return named(plain.where(quality.quality_score(spark, text, model) >= 0.5))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,27 +43,27 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of ``benchmark``."""
+    plain, text, named = _text(docs)
     for index in decontaminate.passage_indexes(spark.read.parquet(f"{sf_dir}/benchmark.parquet")):
-        docs = docs.where(F.size(decontaminate.leaks(spark, F.col("text"), index)) == 0)
-    return docs
+        plain = plain.where(F.size(decontaminate.leaks(spark, text, index)) == 0)
+    return named(plain)
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark; ``n_chars``, if there, follows the new text."""
-    clean = docs.withColumn("text", secrets.redact(F.col("text")))
+    plain, text, named = _text(docs)
+    column = f"c{position(docs.columns, 'text')}"
+    clean = plain.withColumn(column, secrets.redact(text))
     if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        clean = clean.withColumn("n_chars", F.length("text").cast(kind))
-    return clean
+        counted = f"c{docs.columns.index('n_chars')}"
+        clean = clean.withColumn(counted, F.length(column).cast(clean.schema[counted].dataType))
+    return named(clean)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, token ``ids`` and byte ``offsets``, and whether decoding gives the text back."""
-    coder = bpe.BytePairEncoding(spark, bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE)))
-    tokens = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    tokens = tokens.select("doc_id", "text", coder.encode(F.col("text")).alias("t"))
-    decoded = coder.decode(F.col("t.ids"), F.col("t.offsets"))
-    return tokens.select("doc_id", "t.ids", "t.offsets", (decoded == F.col("text").cast("binary")).alias("intact"))
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE))
+    return bpe.encode_documents(docs, ranks).select("doc_id", "ids", "offsets", "intact")
 
 
 STAGES = [
