@@ -117,7 +117,7 @@ def run_monthly_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_settlement({name: load_current(spark, data_dir, name) for name in SETTLED_TABLES})
 
 
-def _clean_cinema_sql(c: str) -> str:
+def clean_cinema_sql(c: str) -> str:
     return f"coalesce(translate(trim({c}, ' '), '()', '（）'), '')"
 
 
@@ -129,7 +129,7 @@ def _settled_sql(name: str) -> str:
         f"(WITH {duck.current_cte('c', name)}, {duck.timed('t', 'c', spec.time_column, 'seconds', spec.day_start_hour)}, "
         f"v AS (SELECT *, CASE WHEN regexp_matches({column}, '{SETTLED_AMOUNT_TEXT}') THEN CAST({column} AS DECIMAL(14,2)) END AS a "
         f"FROM t WHERE NOT (span = 'day' AND substr(period, 1, 7) IN (SELECT period FROM {name} WHERE span = 'month'))) "
-        f"SELECT {_clean_cinema_sql('cinema_name')} AS cinema, strftime(business_date, '%Y-%m') AS month, {amounts}, "
+        f"SELECT {clean_cinema_sql('cinema_name')} AS cinema, strftime(business_date, '%Y-%m') AS month, {amounts}, "
         f"CASE WHEN a IS NULL THEN 1 ELSE 0 END AS bad FROM v)"
     )
 
@@ -188,9 +188,9 @@ _AMOUNT = (SETTLED_AMOUNT_TEXT, "DECIMAL(14,2)")
 _COUNT = (SETTLED_COUNT_TEXT, "INTEGER")
 RECONCILE_BOX_OFFICE_SQL = (
     f"WITH {duck.current_cte('s', 'screenings')}, {duck.current_cte('t', 'ticket_lines')}, "
-    f"r AS (SELECT {_clean_cinema_sql('cinema')} AS cinema, CAST(period AS DATE) AS show_date, "
+    f"r AS (SELECT {clean_cinema_sql('cinema')} AS cinema, CAST(period AS DATE) AS show_date, "
     f"sum({_number_sql('audience', *_COUNT)}) AS n, sum({_number_sql('box_office', *_AMOUNT)}) AS a FROM s GROUP BY 1, 2), "
-    f"k AS (SELECT {_clean_cinema_sql('cinema_name')} AS cinema, {times.sql_parse_day('show_date')} AS show_date, "
+    f"k AS (SELECT {clean_cinema_sql('cinema_name')} AS cinema, {times.sql_parse_day('show_date')} AS show_date, "
     f"sum({_number_sql('ticket_count', *_COUNT)}) AS n, "
     f"sum({_number_sql('ticket_price', *_AMOUNT)} * {_number_sql('ticket_count', *_COUNT)}) AS a FROM t GROUP BY 1, 2) "
     "SELECT cinema, show_date, CAST(coalesce(r.n, 0) AS BIGINT) AS reported_audience, "

@@ -161,7 +161,7 @@ def run_sync_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- the daily cycle ------------------------------------------------------------------------
 
-def _at_run(run_date: dt.date | str) -> Column:
+def at_run(run_date: dt.date | str) -> Column:
     return F.lit(f"{run_date} {RUN_TIME}").cast("timestamp_ntz")
 
 
@@ -175,12 +175,12 @@ def sync_day(spark: SparkSession, data_dir: str, run_date: dt.date, root: str) -
     """
     routed = _routed_specs(spark, data_dir)
     specs = read_specs(spark, data_dir)
-    files = read_table(spark, data_dir, "report_files").where((F.col("span") == "day") & (F.col("landed_at") <= _at_run(run_date)))
+    files = read_table(spark, data_dir, "report_files").where((F.col("span") == "day") & (F.col("landed_at") <= at_run(run_date)))
 
     log = CommitLog(spark, f"{root}/_runs")
     fresh = files.where(F.col("category") == TICKETS)
     if runs := log.values("synced"):
-        fresh = fresh.where(F.col("landed_at") > _at_run(runs[-1]))
+        fresh = fresh.where(F.col("landed_at") > at_run(runs[-1]))
     periods = {s.category: {str(run_date - dt.timedelta(days=1))} for s in routed}
     periods[SCHEDULE] = set(schedule_window(run_date))
     periods[TICKETS] = {r["period"] for r in fresh.select("period").distinct().collect()}

@@ -30,7 +30,7 @@ def _matching(table: PartitionedTable, cols, wanted: set[tuple]) -> DataFrame:
     return table.read().where(partition_filter(cols, wanted))
 
 
-def _file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
+def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -38,7 +38,7 @@ def _file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, fil
     )
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> StreamingQuery:
+def run_batches(stream: DataFrame, handler, checkpoint: str) -> StreamingQuery:
     query = (
         stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
@@ -72,7 +72,7 @@ def stream_ticket_snapshots(
 ) -> StreamingQuery:
     """Process every ticket snapshot file landed in ``source_dir`` not yet seen."""
     schema = table.read().drop("event_time", "business_date").schema
-    return _run(_file_stream(spark, source_dir, schema, files_per_batch), merge_ticket_snapshots(table), checkpoint)
+    return run_batches(file_stream(spark, source_dir, schema, files_per_batch), merge_ticket_snapshots(table), checkpoint)
 
 
 def expire_tickets(table: PartitionedTable, as_of, horizon_days: int = 14, day_start_hour: int = 6) -> None:
@@ -115,8 +115,8 @@ def stream_daily_slices(
 ) -> StreamingQuery:
     """Append every day slice file landed in ``source_dir`` once to its year or quarter table."""
     schema = table.read().drop("event_time", "business_date", "target_table").schema
-    stream = _file_stream(spark, source_dir, schema, files_per_batch)
-    return _run(stream, append_once(table, source, display_name, route), checkpoint)
+    stream = file_stream(spark, source_dir, schema, files_per_batch)
+    return run_batches(stream, append_once(table, source, display_name, route), checkpoint)
 
 
 # ---- raw export parts ---------------------------------------------------------------------------
@@ -157,5 +157,5 @@ def stream_exports(
 ) -> StreamingQuery:
     """Ingest raw export parts landed in ``landing_dir``, by landing order."""
     schema = spark.read.parquet(landing_dir).schema
-    stream = _file_stream(spark, landing_dir, schema, files_per_batch)
-    return _run(stream, ingest_exports(landing_dir, specs, table_for, quarantine), checkpoint)
+    stream = file_stream(spark, landing_dir, schema, files_per_batch)
+    return run_batches(stream, ingest_exports(landing_dir, specs, table_for, quarantine), checkpoint)
