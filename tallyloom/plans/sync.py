@@ -119,13 +119,17 @@ def _routed_specs(spark: SparkSession, data_dir: str) -> list[CategorySpec]:
 
 # ---- everything that has landed ---------------------------------------------------------
 
-def sync_reports(spark: SparkSession, data_dir: str, root: str) -> dict[str, PartitionedTable]:
+def sync_reports(
+    spark: SparkSession, data_dir: str, root: str, categories: Iterable[str] | None = None
+) -> dict[str, PartitionedTable]:
     """Load the newest fetch of every slice into the tables under ``root``; returns them by category.
 
+    All routed categories are loaded, or those of them that ``categories`` names.
+
     A day slice is left out if its month was loaded as a whole, and goes from the table if an
     earlier run had loaded it.
     """
-    routed = _routed_specs(spark, data_dir)
+    routed = [s for s in _routed_specs(spark, data_dir) if categories is None or s.category in categories]
     files = read_table(spark, data_dir, "report_files").where(F.col("category").isin([s.category for s in routed]))
     specs = read_specs(spark, data_dir)
     parts = stage_parts(spark, files, specs)
