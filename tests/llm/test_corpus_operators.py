@@ -14,11 +14,12 @@ from tallyloom.llm import near_duplicates, neighbours, repeats
 from tallyloom.llm.components import connected_components
 
 
-def test_components_of_chains_and_stars(spark):
+@pytest.mark.parametrize("in_one_task", [0, 1000])
+def test_components_of_chains_and_stars(spark, in_one_task):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3), (201, 200), (200, 201)]
-    roots = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(links, "x int, y int")).collect()}
+    roots = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(links, "x int, y int"), in_one_task).collect()}
     assert roots == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 140), 100), 200: 200, 201: 200}
-    assert connected_components(spark.createDataFrame([], "x int, y int")).count() == 0
+    assert connected_components(spark.createDataFrame([], "x int, y int"), in_one_task).count() == 0
 
 
 def _linked(docs: list[tuple[int, str | None]], words: int) -> dict[int, int]:
