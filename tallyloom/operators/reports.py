@@ -9,8 +9,8 @@ from tallyloom.functions import duck, times
 from tallyloom.sources.landed import LANDED_TABLES, load_current
 
 # Money and counts are text; only plain decimals with at most two places are read.
-AMOUNT_TEXT = r"^-?\d+(\.\d{1,2})?$"
-COUNT_TEXT = r"^-?\d+$"
+AMOUNT_TEXT = r"^-?\d+(\.\d{1,2})?\z"
+COUNT_TEXT = r"^-?\d+\z"
 
 
 def amount(c: str) -> F.Column:

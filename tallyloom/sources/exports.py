@@ -35,9 +35,10 @@ REPLACEMENT_CHAR = "�"
 # One CSV record: a quote at the start of a field opens a run that may hold commas, line
 # breaks and doubled quotes; any other quote is an ordinary character.
 RECORD_PATTERN = r'(?:(?<=\A|[,\n])"(?:[^"]|"")*+"|[^\n])++'
-# One CSV field: starts the record or follows a comma; quoted (doubled quotes inside)
-# or unquoted up to the next comma.
-FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*+"|[^,]*+)'
+# One CSV field: starts the record or follows a comma, and goes up to the next comma outside
+# quotes. Text behind a closing quote belongs to the field; a quote that is never closed is text.
+FIELD_PATTERN = r'(?<=^|,)((?:"(?:[^"]|"")*+")?+[^,]*+)'
+QUOTED_FIELD = r'(?s)\A"((?:[^"]|"")*+)"(.*)\z'
 
 
 def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,8 +208,9 @@ def run_combine_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- CSV records ---------------------------------------------------------------------------
 
 def unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.greatest(F.char_length(field) - 2, F.lit(0)))
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner, rest = (F.regexp_extract(field, QUOTED_FIELD, i) for i in (1, 2))
+    closed = field.startswith('"') & field.rlike(QUOTED_FIELD)
+    return F.when(closed, F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
 
 
 def parse_records(lines: Column) -> Column:

@@ -22,8 +22,8 @@ from tallyloom.sources.landed import current_records, read_landed
 from tallyloom.sources.specs import read_specs
 
 REQUEST_SCHEMA = "request_no int, category string, span string, period string"
-DAY_TEXT = r"^\d{4}-\d{2}-\d{2}$"
-MONTH_TEXT = r"^\d{4}-(0[1-9]|1[0-2])$"
+DAY_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
+MONTH_TEXT = r"^\d{4}-(0[1-9]|1[0-2])\z"
 
 
 def request_frame(spark: SparkSession, requests: Sequence[tuple[str, str, str]]) -> DataFrame:
@@ -56,7 +56,7 @@ def validate_requests(requests: DataFrame, specs: DataFrame) -> DataFrame:
 
 
 def run_validate_slice_requests(spark: SparkSession, data_dir: str, requests=None) -> DataFrame:
-    requests = requests or [
+    requests = requests if requests is not None else [
         ("C04", "day", "2024-02-29"), ("C04", "day", "2023-02-29"), ("C09", "day", "2024-01-02"),
         ("C01", "week", "2024-01"), ("C18", "month", "2024-13"), ("C07", "month", "2024-03"),
         ("c01", "day", "2024-01-05"), ("C02", "day", "2024-1-5"), ("C15", "day", "2024-01-05"),
@@ -103,7 +103,7 @@ def february_and_more() -> list[tuple[str, str, str]]:
 
 
 def run_scan_slices(spark: SparkSession, data_dir: str, requests=None) -> DataFrame:
-    requests = request_frame(spark, requests or february_and_more())
+    requests = request_frame(spark, february_and_more() if requests is None else requests)
     return scan_slices(read_export_files(spark, data_dir), requests, read_specs(spark, data_dir))
 
 

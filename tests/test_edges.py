@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import random
 
 import pytest
@@ -17,7 +18,7 @@ from tallyloom.plans.tables import new_table
 from tallyloom.session import run_dir
 from tallyloom.sources import exports
 from tallyloom.sources.cipher import decrypt, derive_key
-from tallyloom.sources.requests import request_frame, scan_slices, union_slices
+from tallyloom.sources.requests import request_frame, run_scan_slices, scan_slices, union_slices
 
 SPEC_SCHEMA = (
     "category string, display_name string, columns array<string>, time_col int, time_col2 int, "
@@ -241,6 +242,8 @@ def test_scan_and_union_requests(spark):
     files = _files(spark, [(0, b"x")])
     with pytest.raises(ValueError):
         scan_slices(files, request_frame(spark, []), _specs(spark))
+    with pytest.raises(ValueError):
+        run_scan_slices(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), requests=[])
     with pytest.raises(ValueError):
         scan_slices(files, request_frame(spark, [("C04", "week", "2024-01-02")]), _specs(spark))
     twice = request_frame(spark, [("C04", "day", "2024-01-02"), ("C04", "day", "2024-01-02")])

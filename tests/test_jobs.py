@@ -183,11 +183,13 @@ def test_month_slice_replaces_its_day_slices(spark):
 
 def test_stray_quotes_stay_in_their_record(spark):
     # Made-up lines: a quote inside an unquoted field, alone and on two lines.
-    lines = ['A,5" TV,10', 'B,"x, ""y""\nz",11', 'C,6" TV,12', "D,plain,13"]
+    # Then text behind a closing quote, and a quote that is never closed.
+    lines = ['A,5" TV,10', 'B,"x, ""y""\nz",11', 'C,6" TV,12', "D,plain,13", '"a""b"c,d', '"5,b']
     df = spark.createDataFrame([(lines,)], "data array<string>")
     parsed = df.select(F.explode(exports.parse_records(F.col("data"))).alias("r")).select(exports.parse_fields(F.col("r")).alias("f"))
     assert [r["f"] for r in parsed.collect()] == [
-        ["A", '5" TV', "10"], ["B", 'x, "y"\nz', "11"], ["C", '6" TV', "12"], ["D", "plain", "13"]
+        ["A", '5" TV', "10"], ["B", 'x, "y"\nz', "11"], ["C", '6" TV', "12"], ["D", "plain", "13"],
+        ['a"bc', "d"], ['"5', "b"],
     ]
 
 
