@@ -20,27 +20,27 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.llm.byte_vocabulary import ByteVocabulary, read_vocabulary
 from tallyloom.llm.huffman import HuffmanCode, code_lengths
-from tallyloom.llm.library import LibraryTokenizer, read_tokenizer
 from tallyloom.llm.texts import in_chunks, list_array, pick
 from tallyloom.session import run_dir
 
 BLOCK_IDS = 65_536  # a block ends with the document that reaches this many
 
 
-def _encode_in_order(docs: DataFrame, tokenizer: LibraryTokenizer, end_id: int) -> DataFrame:
+def _encode_in_order(docs: DataFrame, vocabulary: ByteVocabulary, end_id: int) -> DataFrame:
     """Each document's ids, its task and the ids before it in that task, by ascending doc_id."""
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    end = np.array([end_id], "<u4").tobytes()
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    end = np.array([end_id], np.uint32)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             row = 0
             for texts in in_chunks(batch.column("text")):
-                encoded = shared.value.encode(texts)
-                sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4 + 1
-                ids = np.frombuffer(b"".join(x + end for x in encoded), "<i4")
+                encoded = [shared.value.encode(text) for text in texts]
+                sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) + 1
+                ids = np.concatenate([x for own in encoded for x in (own, end)]).view(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(row, len(texts)),
@@ -74,7 +74,7 @@ def _count_ids(tokens: DataFrame) -> dict[int, int]:
     return {r["id"]: r["n"] for r in counted.groupBy("id").agg(F.sum("n").alias("n")).collect()}
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer: LibraryTokenizer, end_id: int) -> None:
+def write_token_files(docs: DataFrame, path: str, vocabulary: ByteVocabulary, end_id: int) -> None:
     """Write the ids of every document, each followed by ``end_id``, to the new folder ``path``.
 
     Documents go by ascending ``doc_id``; null comes first, and rows of one ``doc_id`` stay
@@ -83,7 +83,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: LibraryTokenizer, e
     spark = docs.sparkSession
     working = run_dir(spark, "token-ids")
     # Encoding is the dear part; its result is read twice.
-    _encode_in_order(docs, tokenizer, end_id).write.option("compression", "zstd").parquet(working)
+    _encode_in_order(docs, vocabulary, end_id).write.option("compression", "zstd").parquet(working)
     tokens = spark.read.parquet(working)
 
     counts = _count_ids(tokens)
@@ -127,7 +127,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: LibraryTokenizer, e
             yield block()
 
     schema = "start long, doc_ids array<long>, sizes array<int>, data binary, begins array<int>"
-    tokens.mapInArrow(pack, schema).write.parquet(f"{path}/blocks")
+    # Tasks get the staged files in any order; blocks go back to their places, a share to each file.
+    files, total = max(1, len(parts)), max(1, sum(p["n"] for p in parts))
+    share = F.floor(F.col("start") * files / total).cast("int")
+    blocks = tokens.mapInArrow(pack, schema).repartitionById(files, share).sortWithinPartitions("start")
+    blocks.write.parquet(f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -167,9 +171,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 def run_store_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents' ids to token files and check what is read back from them."""
-    tokenizer = read_tokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    vocabulary = read_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     path = run_dir(spark, "token-files")
-    write_token_files(spark.read.parquet(f"{data_dir}/documents.parquet"), path, tokenizer, end_id=0)
+    write_token_files(spark.read.parquet(f"{data_dir}/documents.parquet"), path, vocabulary, end_id=0)
     return read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )

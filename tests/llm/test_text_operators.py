@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from tallyloom.llm import bpe, decontaminate, huffman, language, quality, secrets, token_counts, token_files
+from tallyloom.llm.byte_vocabulary import read_vocabulary
 from tallyloom.llm.library import read_tokenizer
 from tallyloom.session import run_dir
 
@@ -72,22 +73,33 @@ def test_huffman_codes_are_optimal_within_their_limit():
 
 
 def test_token_files_give_back_the_library_ids_in_order(spark, folder, odd_docs):
-    tokenizer = read_tokenizer(os.path.join(folder, "byte_bpe_50k.json"))
+    vocabulary = read_vocabulary(os.path.join(folder, "byte_bpe_50k.json"))
     docs = odd_docs.toDF("doc_id", "text", "more").where("doc_id IS NOT NULL AND coalesce(text, '') <> 'again'")
     for table in (docs, docs.limit(0)):
         path = run_dir(spark, "test-token-files")
-        token_files.write_token_files(table, path, tokenizer, end_id=0)
+        token_files.write_token_files(table, path, vocabulary, end_id=0)
         rows = sorted(token_files.read_token_files(spark, path).collect())
         texts = sorted((r["doc_id"], r["text"]) for r in table.collect())
         start = 0
         assert len(rows) == len(texts)
         for row, (doc_id, text) in zip(rows, texts):
-            ids = tokenizer.tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
+            ids = vocabulary.library.encode(text or "", add_special_tokens=False).ids + [0]
             assert (row["doc_id"], row["start"], row["n_tokens"]) == (doc_id, start, len(ids))
             assert zlib.crc32(bytes(row["ids"])) == zlib.crc32(np.array(ids, "<u4").tobytes())
             start += len(ids)
 
 
+def test_token_files_are_in_the_order_of_their_documents(spark, folder):
+    docs = spark.range(3_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.repeat(F.lit("x y "), (F.col("id") % 90).cast("int"))).alias("text"))
+    path = run_dir(spark, "test-token-files")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    token_files.write_token_files(docs.repartition(5), path, read_vocabulary(os.path.join(folder, "byte_bpe_50k.json")), end_id=0)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    blocks = spark.read.parquet(f"{path}/blocks").select("*", F.input_file_name().alias("file"))
+    starts = [r["start"] for r in sorted(blocks.collect(), key=lambda r: (r["file"], r["start"]))]
+    assert len(starts) > 1 and starts == sorted(starts)
+
+
 def test_token_counts_survive_chunks_without_safe_boundaries(spark, folder, odd_docs):
     tokenizer = read_tokenizer(os.path.join(folder, "byte_bpe_50k.json"))
     rng = random.Random(3)
