@@ -22,40 +22,46 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.byte_vocabulary import ByteVocabulary, read_vocabulary
 from tallyloom.llm.huffman import HuffmanCode, code_lengths
-from tallyloom.llm.texts import in_chunks, list_array, pick
+from tallyloom.llm.texts import in_chunks, pick
 from tallyloom.session import run_dir
 
 BLOCK_IDS = 65_536  # a block ends with the document that reaches this many
 
 
 def _encode_in_order(docs: DataFrame, vocabulary: ByteVocabulary, end_id: int) -> DataFrame:
-    """Each document's ids, its task and the ids before it in that task, by ascending doc_id."""
+    """Each document's ids, its task and the ids before it in that task, by ascending doc_id.
+
+    Every task ends with a row that has nothing but ``counts``: how often each id occurred in it.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     end = np.array([end_id], np.uint32)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before = TaskContext.get().partitionId(), 0
+        part, before, counts = TaskContext.get().partitionId(), 0, np.zeros(0, np.int64)
         for batch in batches:
             row = 0
             for texts in in_chunks(batch.column("text")):
                 encoded = [shared.value.encode(text) for text in texts]
                 sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) + 1
-                ids = np.concatenate([x for own in encoded for x in (own, end)]).view(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_id").slice(row, len(texts)),
-                        pa.array(np.full(len(texts), part), pa.int32()),
-                        pa.array(before + np.cumsum(sizes) - sizes),
-                        list_array(sizes, pa.array(ids)),
-                    ],
-                    ["doc_id", "part", "before", "ids"],
-                )
+                ids = [np.append(own, end) for own in encoded]
+                seen = np.bincount(np.concatenate(ids), minlength=len(counts))
+                seen[: len(counts)] += counts
+                counts = seen
+                columns = [
+                    batch.column("doc_id").slice(row, len(texts)),
+                    np.full(len(texts), part), before + np.cumsum(sizes) - sizes, sizes,
+                    [own.astype("<u4").tobytes() for own in ids], [None] * len(texts),
+                ]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
                 row += len(texts)
                 before += int(sizes.sum())
+        yield pa.RecordBatch.from_arrays([pa.array([c], t) for c, t in zip([None] * 5 + [counts.tobytes()], types)], names)
 
+    names = ["doc_id", "part", "before", "n", "ids", "counts"]
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
     rows = pick(docs, doc_id="doc_id", text="text").select(F.col("doc_id").cast("long"), "text")
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return ordered.mapInArrow(encode, "doc_id long, part int, before long, ids array<int>")
+    return ordered.mapInArrow(encode, "doc_id long, part int, before long, n long, ids binary, counts binary")
 
 
 def _count_ids(tokens: DataFrame) -> dict[int, int]:
@@ -64,13 +70,14 @@ def _count_ids(tokens: DataFrame) -> dict[int, int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            seen = np.bincount(batch.column(0).flatten().to_numpy(), minlength=len(total))
-            seen[: len(total)] += total
-            total = seen
+            for counts in batch.column(0):
+                seen = np.frombuffer(counts.as_py(), np.int64).copy()
+                low, total = sorted((seen, total), key=len)
+                total[: len(low)] += low
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "n"])
 
-    counted = tokens.select("ids").mapInArrow(count, "id long, n long")
+    counted = tokens.where("counts IS NOT NULL").select("counts").mapInArrow(count, "id long, n long")
     return {r["id"]: r["n"] for r in counted.groupBy("id").agg(F.sum("n").alias("n")).collect()}
 
 
@@ -85,8 +92,8 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: ByteVocabulary, en
     # Encoding is the dear part; its result is read twice.
     _encode_in_order(docs, vocabulary, end_id).write.option("compression", "zstd").parquet(working)
     tokens = spark.read.parquet(working)
-
     counts = _count_ids(tokens)
+    tokens = tokens.where("ids IS NOT NULL").drop("counts")
     by_id = np.zeros(max(counts, default=0) + 1, np.int64)
     by_id[list(counts)] = list(counts.values())
     lengths = code_lengths(by_id)
@@ -96,7 +103,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: ByteVocabulary, en
     ).coalesce(1).write.parquet(f"{path}/code")
 
     # One row for each task of the first step.
-    parts = tokens.groupBy("part").agg(F.max(F.col("before") + F.size("ids")).alias("n")).orderBy("part").collect()
+    parts = tokens.groupBy("part").agg(F.max(F.col("before") + F.col("n")).alias("n")).orderBy("part").collect()
     first = dict(zip([p["part"] for p in parts], np.cumsum([0] + [p["n"] for p in parts]).tolist()))
     shared = spark.sparkContext.broadcast((HuffmanCode(lengths), first))
 
@@ -121,7 +128,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: ByteVocabulary, en
                 if not docs:
                     begin = start
                 docs.append(doc)
-                ids.append(own.values.to_numpy())
+                ids.append(np.frombuffer(own.as_py(), "<u4").astype(np.int64))
                 sizes.append(len(ids[-1]))
         if docs:
             yield block()
