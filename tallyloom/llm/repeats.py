@@ -1,15 +1,17 @@
-"""Removing long passages that occur more than once in a corpus.
-
-A byte goes if some string of LENGTH bytes covers it that also begins anywhere else. Writing
-down every such string would take a row for each byte, so texts are parsed into phrases first.
-A phrase begins where a rolling hash is lowest among the REACH places from some string's
-start on; each string falls to the phrase that its own start points to. So equal strings fall
-to phrases with the same *core*, the bytes that all strings of a phrase share, and phrases
-with the same *hull*, the bytes that they cover together, have all strings in common.
-
-Counting cores and hulls settles nearly everything in a few rows per text: strings of a core
-that occurs once are unique, and a core with a single hull repeats as a whole. Only the
-different hulls of one core, such as the ends of a copied passage, are compared string by string.
+"""Removing long passages that occur more than once in a corpus, by prefix-free parsing.
+
+A byte goes if some string of LENGTH bytes covers it that also begins anywhere else. A suffix
+array of the corpus would put equal strings side by side, but takes a row for each byte. So
+texts are parsed into phrases first. A phrase begins at a *trigger*: where a rolling hash is
+lowest among the REACH places from some string's start on. Each string falls to the phrase
+that its own start points to, so equal strings have the same bytes before and after their triggers.
+
+The *dictionary* holds each distinct phrase once, with all bytes that its strings cover (its
+*hull*), and the *parse* says where each occurs. Most phrases are settled by counting them: where
+the bytes that all strings of a phrase share (its *core*) occur once, nothing repeats; where they
+always occur in the same hull, everything does. Only where one core has several hulls, such as at
+the ends of a copied passage, is the order of strings needed. It is put together from two smaller
+ones: that of the ends of phrases before the trigger, and that of what the parse goes on with after it.
 """
 
 from __future__ import annotations
@@ -22,13 +24,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.tables import saved
-from tallyloom.llm.texts import in_chunks, pick
+from tallyloom.llm.texts import in_chunks, list_array, pick
 
 LENGTH = 400
 REACH = 256  # bytes in which a phrase must begin
 GRAM = 8
 # Hulls that one task compares at once. Cores with more of them are compared by Spark, in rows.
 HULLS_AT_ONCE = 10_000
+# Bytes of a text that are parsed at once.
+STRETCH = 1_000_000
+# Fewer than this many keys can each have more than one in FREQUENT of all rows.
+FREQUENT = 200
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -78,23 +84,45 @@ def phrases(data: HashedBytes, starts: np.ndarray, sizes: np.ndarray) -> tuple[n
     return text[new], at[new], np.diff(new, append=len(at)), lowest[new].astype(np.int64)
 
 
+def _stretches(texts: list[bytes]) -> Iterator[tuple[list[int], list[int], list[bytes]]]:
+    """Texts in parts of bounded size, with each part's text and place there.
+
+    Parts of a text overlap so that each string of LENGTH bytes lies in exactly one.
+    """
+    owners, places, parts, size = [], [], [], 0
+    for owner, text in enumerate(texts):
+        for place in range(0, len(text) - LENGTH + 1, STRETCH):
+            owners.append(owner)
+            places.append(place)
+            parts.append(text[place : place + STRETCH + LENGTH - 1])
+            size += len(parts[-1])
+            if size >= STRETCH:
+                yield owners, places, parts
+                owners, places, parts, size = [], [], [], 0
+    if parts:
+        yield owners, places, parts
+
+
 def _parsed(text: Column) -> Column:
-    """The phrases of each text: core, hull, place of the first string, and number of strings."""
-    fields = [("core", pa.int64()), ("hull", pa.int64()), ("first", pa.int32()), ("n", pa.int32())]
+    """The phrases of each text: core, hull, place of the first string, bytes from there to the trigger, number of strings."""
+    fields = [("core", pa.int64()), ("hull", pa.int64()), ("first", pa.int32()), ("lead", pa.int32()), ("n", pa.int32())]
 
-    @F.arrow_udf("array<struct<core: long, hull: long, first: int, n: int>>")
+    @F.arrow_udf("array<struct<core: long, hull: long, first: int, lead: int, n: int>>")
     def parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             counts, columns = [np.zeros(1, np.int64)], []
             for texts in in_chunks(batch):
-                raw = [text.encode() for text in texts]
-                sizes = np.fromiter(map(len, raw), np.int64, len(raw))
-                starts = np.cumsum(sizes) - sizes
-                data = HashedBytes(b"".join(raw))
-                text, first, n, begin = phrases(data, starts, sizes)
-                core = data.part(begin, begin + LENGTH - REACH + 1)
-                columns.append((core, data.part(first, first + n - 1 + LENGTH), first - starts[text], n))
-                counts.append(np.bincount(text, minlength=len(raw)))
+                count = np.zeros(len(texts), np.int64)
+                for owners, places, parts in _stretches([text.encode() for text in texts]):
+                    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+                    starts = np.cumsum(sizes) - sizes
+                    data = HashedBytes(b"".join(parts))
+                    part, first, n, trigger = phrases(data, starts, sizes)
+                    core = data.part(trigger, trigger + LENGTH - REACH + 1)
+                    hull = data.part(first, first + n - 1 + LENGTH)
+                    columns.append((core, hull, first - starts[part] + np.array(places)[part], trigger - first, n))
+                    count += np.bincount(np.array(owners)[part], minlength=len(texts))
+                counts.append(count)
             offsets = pa.array(np.cumsum(np.concatenate(counts)), pa.int32())
             values = [
                 pa.array(np.concatenate([c[i] for c in columns] or [[]]).astype(np.int64)).cast(kind)
@@ -105,35 +133,48 @@ def _parsed(text: Column) -> Column:
     return parse(text)
 
 
-def _string_hashes(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all strings of LENGTH bytes in each part, and their number."""
-    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-    counts = sizes - LENGTH + 1
-    begins = np.cumsum(sizes) - sizes
-    at = np.arange(int(counts.sum())) - np.repeat(np.cumsum(counts) - counts - begins, counts)
-    return HashedBytes(b"".join(parts)).part(at, at + LENGTH), counts
+def _string_places(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of strings of LENGTH bytes in each part; for each string, its part and place there."""
+    counts = np.fromiter(map(len, parts), np.int64, len(parts)) - LENGTH + 1
+    owner = np.repeat(np.arange(len(counts)), counts)
+    return counts, owner, np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def alike(contexts: list[bytes], depths: np.ndarray) -> np.ndarray:
+    """For each context and depth, the rank of the first context that begins with the same bytes.
+
+    Contexts are put in alphabetical order; those that share a beginning then stand together.
+    """
+    width = max(int(depths.max()), 1)
+    rows = np.frombuffer(b"".join(c[:width].ljust(width, b"\0") for c in contexts), f"S{width}")
+    order = np.argsort(rows, kind="stable")
+    letters = rows[order].view(np.uint8).reshape(-1, width)
+    differ = letters[1:] != letters[:-1]
+    shared = np.append(0, np.where(differ.any(axis=1), differ.argmax(axis=1), width))
+    ranks = np.arange(len(rows), dtype=np.int32)[:, None]
+    out = np.empty((len(rows), len(depths)), np.int32)
+    out[order] = np.maximum.accumulate(np.where(shared[:, None] < depths, ranks, np.int32(0)), axis=0)
+    return out
 
 
 def _compare(hulls: pa.Table) -> pa.Table:
     """Runs of strings that occur in another hull of the same core, or in a hull seen twice."""
-    hashes, counts = _string_hashes(hulls["part"].to_pylist())
-    core = np.repeat(hulls["core"].to_numpy(), counts)
-    _, same, times = np.unique(_mixed(core.view(np.uint64)) ^ hashes.view(np.uint64), return_inverse=True, return_counts=True)
-    repeated = (times[same] > 1) | np.repeat(hulls["times"].to_numpy() > 1, counts)
-    owner = np.repeat(np.arange(len(counts)), counts)
-    place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    parts, lead = hulls["part"].to_pylist(), hulls["lead"].to_numpy()
+    counts, owner, place = _string_places(parts)
+    steps = np.arange(REACH)
+    # Strings are equal if their phrases end alike before the trigger and the parse goes on alike after it.
+    endings = alike([part[:n][::-1] for part, n in zip(parts, lead)], steps)
+    followers = alike([part[n:] for part, n in zip(parts, lead)], LENGTH - steps)
+    before = lead[owner] - place
+    rank = (endings[owner, before].astype(np.int64) * len(parts) + followers[owner, before]) * REACH + before
+    _, same, times = np.unique(rank, return_inverse=True, return_counts=True)
+    repeated = (times[same] > 1) | (hulls["times"].to_numpy() > 1)[owner]
     new = np.flatnonzero((np.diff(repeated, prepend=False)) | (place == 0))
     ends = np.append(new[1:], len(owner))
     keep = repeated[new]
     new, ends = new[keep], ends[keep]
-    return pa.table(
-        {
-            "core": hulls["core"].to_numpy()[owner[new]],
-            "hull": hulls["hull"].to_numpy()[owner[new]],
-            "skip": pa.array(place[new], pa.int32()),
-            "run": pa.array(ends - new, pa.int32()),
-        }
-    )
+    found = hulls.select(["core", "hull", "times"]).take(pa.array(owner[new]))
+    return found.append_column("skip", pa.array(place[new], pa.int32())).append_column("run", pa.array(ends - new, pa.int32()))
 
 
 def _compare_in_rows(hulls: DataFrame) -> DataFrame:
@@ -141,14 +182,27 @@ def _compare_in_rows(hulls: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<long>")
     def strings(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for parts in batches:
-            hashes, counts = _string_hashes(parts.to_pylist())
-            yield pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(hashes))
+        for batch in batches:
+            parts = batch.to_pylist()
+            counts, owner, place = _string_places(parts)
+            at = place + np.cumsum([0, *map(len, parts)])[owner]
+            yield list_array(counts, pa.array(HashedBytes(b"".join(parts)).part(at, at + LENGTH)))
 
     rows = saved(hulls.select("core", "hull", "times", F.posexplode(strings("part")).alias("skip", "string")), "strings")
     count = rows.groupBy("core", "string").agg(F.count("*").alias("hulls"), F.max("times").alias("most"))
     again = count.where("hulls > 1 OR most > 1").select("core", "string")
-    return rows.join(again, ["core", "string"]).select("core", "hull", "skip", F.lit(1).alias("run"))
+    return rows.join(again, ["core", "string"]).select("core", "hull", "times", "skip", F.lit(1).alias("run"))
+
+
+def _join_counted(rows: DataFrame, keys: DataFrame, on: list[str], total: int) -> DataFrame:
+    """``rows`` joined with ``keys``, whose ``times`` says how many of the ``total`` rows have each key.
+
+    Keys of a large share of all rows go to every executor, so that no task gets all rows of one.
+    """
+    often = keys.where(F.col("times") * FREQUENT > total).drop("times")
+    seldom = keys.where(F.col("times") * FREQUENT <= total).drop("times")
+    others = rows.join(F.broadcast(often.select(on).distinct()), on, "left_anti")
+    return rows.join(F.broadcast(often), on).unionAll(others.join(seldom, on))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -156,30 +210,34 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     rows = pick(docs, doc_id="doc_id", text="text")
     key = [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
     found = saved(rows.select(*key, F.inline(_parsed(F.col("text")))), "phrases")
-    cores = found.groupBy("core").agg(F.count("*").alias("rows"), F.min("hull").alias("low"), F.max("hull").alias("high"))
-    shared = found.join(cores.where("rows > 1"), "core").drop("rows")
-    shared = saved(shared.withColumn("alike", F.col("low") == F.col("high")).drop("low", "high"), "shared-phrases")
+    total = found.count()
+    cores = found.groupBy("core").agg(
+        F.count("*").alias("times"), (F.min("hull") == F.max("hull")).alias("alike")
+    )
+    cores = saved(cores.where("times > 1"), "shared-cores")
+    shared = saved(_join_counted(found, cores, ["core"], total), "shared-phrases")
     whole = shared.where("alike").select("doc_id", "text_hash", "first", F.lit(0).alias("skip"), F.col("n").alias("run"))
 
     unlike = shared.where("NOT alike")
     hulls = unlike.groupBy("core", "hull").agg(
-        F.count("*").alias("times"), F.min(F.struct("doc_id", "text_hash", "first", "n")).alias("one")
+        F.count("*").alias("times"), F.min(F.struct("doc_id", "text_hash", "first", "lead", "n")).alias("one")
     )
     hulls = hulls.select("core", "hull", "times", "one.*")
     texts = rows.select(F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_hash"), F.col("text").cast("binary").alias("text"))
     same = texts["own_id"].eqNullSafe(hulls["doc_id"]) & (texts["own_hash"] == hulls["text_hash"])
     part = F.substring("text", F.col("first") + 1, F.col("n") + LENGTH - 1).alias("part")
-    parts = saved(texts.join(hulls, same).select("core", "hull", "times", part), "hulls").dropDuplicates(["core", "hull"])
+    parts = saved(texts.join(hulls, same).select("core", "hull", "times", "lead", part), "hulls").dropDuplicates(["core", "hull"])
     crowded = saved(hulls.groupBy("core").count().where(F.col("count") > HULLS_AT_ONCE).select("core"), "crowded-cores")
     usual = parts.join(crowded, "core", "left_anti")
     buckets = max(1, parts.count() // (HULLS_AT_ONCE // 4))
     compared = (
         usual.groupBy(F.pmod(F.xxhash64("core"), F.lit(buckets)).alias("bucket"))
-        .applyInArrow(_compare, "core long, hull long, skip int, run int")
+        .applyInArrow(_compare, "core long, hull long, times long, skip int, run int")
     )
     if not crowded.isEmpty():
         compared = compared.unionAll(_compare_in_rows(parts.join(crowded, "core", "left_semi")))
-    partly = unlike.join(compared, ["core", "hull"]).select("doc_id", "text_hash", "first", "skip", "run")
+    partly = _join_counted(unlike, saved(compared, "repeated-strings"), ["core", "hull"], total)
+    partly = partly.select("doc_id", "text_hash", "first", "skip", "run")
     start = F.col("first") + F.col("skip")
     return whole.unionAll(partly).select(
         "doc_id", "text_hash", start.alias("start"), (start + F.col("run") - 1 + LENGTH).alias("end")

@@ -76,6 +76,21 @@ def test_edited_copies_are_linked_through_their_original(spark, monkeypatch, blo
     assert found == _linked(docs, 5) == dict.fromkeys(range(151), 0)
 
 
+def _without_repeats(docs: list[tuple[int, str | None]]) -> list[tuple[int, bytes, int]]:
+    """Id, remaining bytes and number of removed runs of each text, by counting every string."""
+    size = repeats.LENGTH
+    raw = {d: (t or "").encode() for d, t in docs}
+    seen = Counter(data[i : i + size] for data in raw.values() for i in range(len(data) - size + 1))
+    out = []
+    for doc_id, data in sorted(raw.items()):
+        gone = np.zeros(len(data), bool)
+        for i in range(len(data) - size + 1):
+            if seen[data[i : i + size]] > 1:
+                gone[i : i + size] = True
+        out.append((doc_id, bytes(b for b, g in zip(data, gone) if not g), np.count_nonzero(np.diff(gone.astype(int), prepend=0) == 1)))
+    return out
+
+
 @pytest.mark.parametrize("at_once", [10_000, 5])
 def test_repeats_equal_brute_force(spark, monkeypatch, at_once):
     monkeypatch.setattr(repeats, "HULLS_AT_ONCE", at_once)  # 5: most cores are compared in rows
@@ -89,19 +104,24 @@ def test_repeats_equal_brute_force(spark, monkeypatch, at_once):
             letters[rng.randrange(len(letters))] = "#"
         docs.append((i, "".join(rng.choice("xyz ") for _ in range(i)) + "".join(letters)))
     docs += [(200, "a" * 900), (201, "ab" * 300), (202, None), (203, ""), (204, "a" * 399)]
-    size = repeats.LENGTH
-    raw = {d: (t or "").encode() for d, t in docs}
-    seen = Counter(data[i : i + size] for data in raw.values() for i in range(len(data) - size + 1))
     rows = repeats.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
-    assert len(rows) == len(docs)
-    for row in rows:
-        data = raw[row["doc_id"]]
-        gone = np.zeros(len(data), bool)
-        for i in range(len(data) - size + 1):
-            if seen[data[i : i + size]] > 1:
-                gone[i : i + size] = True
-        assert bytes(row["kept"]) == bytes(b for b, g in zip(data, gone) if not g)
-        assert row["n_spans"] == np.count_nonzero(np.diff(gone.astype(int), prepend=0) == 1)
+    assert sorted((r["doc_id"], bytes(r["kept"]), r["n_spans"]) for r in rows) == _without_repeats(docs)
+
+
+def test_a_passage_across_parts_of_a_very_long_text_is_removed(spark):
+    rng = random.Random(4)
+    text, other, passage = ("".join(rng.choices("abcdefgh", k=n)) for n in (repeats.STRETCH - 500, 3000, 1200))
+    docs = [(1, text + "<" + passage + ">" + other), (2, "[" + passage + "]")]
+    rows = repeats.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: bytes(r["kept"]).decode() for r in rows} == {1: text + "<>" + other, 2: "[]"}
+
+
+def test_one_passage_in_most_rows_is_removed_from_all(spark):
+    rng = random.Random(6)
+    passage = "".join(rng.choices("abcdefgh", k=900))
+    docs = [(i, f"{i} " * (i % 3) + passage + f" {i}" * (i % 2)) for i in range(300)]
+    rows = repeats.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], bytes(r["kept"]), r["n_spans"]) for r in rows) == _without_repeats(docs)
 
 
 def test_repeats_of_an_empty_table(spark):
