@@ -14,14 +14,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyloom.llm.tables import saved
 from tallyloom.llm.texts import in_chunks, pick
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 12
 WINDOWS_AT_ONCE = 256
+# Labelled texts of each language that the network learns from, and labelled windows of all of these.
 SAMPLE_PER_LANGUAGE = 1_000
-WINDOWS_PER_SAMPLE = 4
+WINDOWS_PER_LANGUAGE = 4_000
 UNKNOWN = "und"
 
 
@@ -95,35 +97,48 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
+def _sample(rows: DataFrame, key: Column, most: int) -> DataFrame:
+    """At most ``most`` different ``key``s of each ``lang``, those that come first by hash.
+
+    Languages may differ in size by any factor. So a share of each that should hold twice as many
+    rows as needed is taken first, and only hashes of these are ranked.
+    """
+    hashed = rows.withColumn("hash", F.xxhash64(key))
+    # One row for each language; the network has a place for each of them, too.
+    sizes = hashed.groupBy("lang").agg(F.count("*").alias("size"))
+    share = F.pmod("hash", F.lit(1_000_003)) * F.col("size") < F.lit(2 * most * 1_000_003)
+    few = hashed.join(F.broadcast(sizes), "lang").where(share).drop("size")
+    order = Window.partitionBy("lang").orderBy("hash")
+    chosen = few.select("lang", "hash").distinct().withColumn("rank", F.row_number().over(order))
+    chosen = chosen.where(F.col("rank") <= most).drop("rank")
+    return few.join(F.broadcast(chosen), ["lang", "hash"]).dropDuplicates(["lang", "hash"]).drop("hash")
+
+
 def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> ByteNetwork | None:
     """Learn from rows with ``text`` and ``lang``; None if there are none.
 
-    Takes at most ``per_language`` documents of each language, by a hash of the text, and up
-    to WINDOWS_PER_SAMPLE windows spread evenly over each.
+    Takes at most ``per_language`` texts of each language and, from all windows of their whole
+    texts, at most WINDOWS_PER_LANGUAGE. Repeated texts count once, null and letterless ones
+    not at all, and further columns are ignored, whatever their names.
     """
     texts = pick(docs, text="text", lang="lang").where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
-    # Spark drops rows of too high a rank before the shuffle, so a common language does no harm.
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = texts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
 
-    @F.arrow_udf("binary")
-    def spread(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("array<binary>")
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            out = []
-            for texts in in_chunks(batch):
-                for windows in map(windows_of, texts):
-                    at = np.linspace(0, len(windows) - 1, min(len(windows), WINDOWS_PER_SAMPLE)).astype(int)
-                    out.append(windows[at].tobytes())
-            yield pa.array(out, pa.binary())
+            windows = [[w.tobytes() for w in windows_of(text.as_py())] for text in batch]
+            yield pa.array(windows, pa.list_(pa.binary()))
 
-    rows = sample.select("lang", spread(F.col("text")).alias("windows")).collect()
+    windows = saved(
+        _sample(texts, F.col("text"), per_language).select("lang", F.explode(cut(F.col("text"))).alias("window")), "windows"
+    )
+    rows = _sample(windows, F.col("window"), WINDOWS_PER_LANGUAGE).orderBy("lang", "window").collect()
     if not rows:
         return None
     languages = sorted({r["lang"] for r in rows})
-    data = [np.frombuffer(r["windows"], np.uint8).reshape(-1, WINDOW) for r in rows]
-    labels = np.repeat([languages.index(r["lang"]) for r in rows], [len(d) for d in data])
+    windows = np.frombuffer(b"".join(r["window"] for r in rows), np.uint8).reshape(-1, WINDOW)
     network = ByteNetwork(languages)
-    network.fit(np.concatenate(data), labels)
+    network.fit(windows, np.array([languages.index(r["lang"]) for r in rows]))
     return network
 
 
@@ -131,6 +146,7 @@ def predict_language(spark: SparkSession, text: Column, network: ByteNetwork | N
     """``struct<lang, score>``: the likeliest language and its probability.
 
     ``und`` with score 0 for a text that is null or has no letter, or if nothing was learned.
+    Each row is judged by its own whole text, so repeated rows get the same answer.
     """
     unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
     if network is None:

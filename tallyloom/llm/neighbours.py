@@ -14,6 +14,7 @@ each of them may find itself.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -98,12 +99,10 @@ def _places(vector: Column, largest: float, is_query: Column) -> Column:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """``id`` and ``v`` as doubles, for vectors of the commonest length with a direction."""
+    """``id`` and ``v`` as doubles, for vectors with a direction."""
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.select("id", F.col("v").cast("array<double>").alias("v")).where("id IS NOT NULL")
-    rows = rows.where(finite & F.exists("v", lambda x: x != 0))
-    sizes = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("v") == (sizes["n"] if sizes else 0))
+    return rows.where(finite & F.exists("v", lambda x: x != 0))
 
 
 def _compare(k: int):
@@ -139,11 +138,19 @@ def nearest(
 
     ``vectors`` has ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``, the inner product in double precision; ties go to the smaller
-    ``vec_id``. Vectors that are null, zero, of another length than most, or that hold null or
-    non-finite numbers take no part, nor do null ids; an empty table gives an empty one.
+    ``vec_id``. Vectors that are null, zero, or that hold null or non-finite numbers take no part,
+    nor do null ids; an empty table gives an empty one. Only vectors with equally many numbers
+    have an inner product, so those of each length are searched by themselves.
     """
-    spark = vectors.sparkSession
     points = saved(_usable(pick(vectors, id="vec_id", v="embedding")), "vectors")
+    lengths = points.where(F.col("id") % every == 0).select(F.size("v").alias("n")).distinct().orderBy("n").collect()
+    found = [_nearest(points.where(F.size("v") == r["n"]), every, k, window_rows) for r in lengths]
+    return reduce(DataFrame.unionAll, found or [_nearest(points, every, k, window_rows)])
+
+
+def _nearest(points: DataFrame, every: int, k: int, window_rows: int) -> DataFrame:
+    """The search itself, among ``id`` and ``v`` of one length."""
+    spark = points.sparkSession
     largest = points.agg(F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))).first()[0]
     asked = points.where(F.col("id") % every == 0)
     # One query stands for all that have its very vector.

@@ -162,6 +162,15 @@ def test_nearest_with_odd_vectors_and_ties(spark):
     assert neighbours.nearest(df.limit(0), every=20).count() == 0
 
 
+def test_vectors_of_each_length_are_searched(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(30)] + [(i, [1.0, 2.0, -float(i)]) for i in range(30, 36)]
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), every=10, k=2)
+    nearest: dict[int, list[int]] = {}
+    for r in found.orderBy("query_id", "rank").collect():
+        nearest.setdefault(r["query_id"], []).append(r["vec_id"])
+    assert nearest == {0: [1, 2], 10: [29, 28], 20: [29, 28], 30: [35, 34]}
+
+
 def test_queries_far_from_all_candidates_get_neighbours(spark):
     same = [(i, [1.0, 0.0, 0.0]) for i in range(600)]
     # Short vectors are candidates at one place of the curve and queries at another.

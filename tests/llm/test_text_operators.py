@@ -185,4 +185,8 @@ def test_language_network_is_right_on_held_out_rows(spark, sample_dir):
     texts = spark.createDataFrame([("bab aba bab",), ("ror oro oro",), ("12 !?",), ("",), (None,)], "text string")
     got = [r[0]["lang"] for r in texts.select(language.predict_language(spark, F.col("text"), network)).collect()]
     assert got == ["x", "y", "und", "und", "und"]
+    # One long text in which the language shows only here and there, and a repeated row.
+    rows = [(("0 " * 500 + "aba bab ") * 40, "x"), ("oro ror " * 900, "y"), ("oro ror " * 900, "y")]
+    network = language.train(spark.createDataFrame(rows, "text string, lang string"))
+    assert [r[0]["lang"] for r in texts.select(language.predict_language(spark, F.col("text"), network)).collect()] == got
     assert language.train(spark.createDataFrame([], "text string, lang string")) is None
