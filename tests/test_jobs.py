@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators import filters
 from tallyloom.operators.ordering import number_within
-from tallyloom.plans import backfill, tickets, windows
+from tallyloom.plans import backfill, stores, tickets, windows
 from tallyloom.plans.cycle import daily_cycle
 from tallyloom.plans.tables import CommitLog, new_table
 from tallyloom.session import run_dir
@@ -197,3 +197,11 @@ def test_numbering_keeps_null_groups(spark):
     df = spark.createDataFrame([(None, 1), ("a", 2), (None, 3)], "g string, k int")
     got = {r["k"]: r["pos"] for r in number_within(df, ["g"], [F.col("k").asc()]).collect()}
     assert got == {1: 1, 2: 1, 3: 2}
+
+
+def test_many_rows_of_one_task_go_to_several_csv_files(spark):
+    path = run_dir(spark, "test_csv") + "/rows"
+    rows = spark.range(2 * stores.CSV_FILE_ROWS + 1).select("id", F.lit('a "b",\nc').alias("text")).coalesce(1)
+    stores.write_csv(rows, path)
+    files = stores.read_csv(spark, path).groupBy(F.input_file_name()).agg(F.count("*").alias("n"), F.countDistinct("id", "text").alias("ids"))
+    assert sorted((r["n"], r["ids"]) for r in files.collect()) == [(1, 1), *[(stores.CSV_FILE_ROWS,) * 2] * 2]
