@@ -16,8 +16,8 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-# What the byte-level pre-tokenizer splits by.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Splits as the byte-level pre-tokenizer does, whose own pattern backtracks more.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 SLICE_CHARS = 1_000_000
 LONG_PIECE = 5_000  # characters; tiktoken's time grows with the square of a piece's length
@@ -56,7 +56,8 @@ class ByteVocabulary:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task slots share the cores already
         self.text = text
         self.library = Tokenizer.from_str(text)
-        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        special = {t.content: i for i, t in self.library.get_added_tokens_decoder().items()}
+        self.special = list(special)
         described = json.loads(text)
         letters = _byte_letters()
         vocabulary = {k: v for k, v in described["model"]["vocab"].items() if k not in self.special}
@@ -68,7 +69,8 @@ class ByteVocabulary:
             or described["normalizer"] or [vocabulary[m] for m in merged] != list(range(256, 256 + len(merged)))
         ):
             raise ValueError("not a byte-level vocabulary that is numbered in the order of its merges")
-        self.fast = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        # Without special tokens to look for, tiktoken stops its search at every character.
+        self.fast = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
     def __reduce__(self):
         return ByteVocabulary, (self.text,)

@@ -75,6 +75,11 @@ def test_vocabulary_gives_the_library_ids(vocabulary):
             assert ids == vocabulary.library.encode(text, add_special_tokens=False).ids
 
 
+def test_the_fast_encoder_knows_the_special_tokens(vocabulary):
+    # Without any, it stops at every character to look for them.
+    assert vocabulary.fast.special_tokens_set == set(vocabulary.special) == {"<|endoftext|>"}
+
+
 @pytest.mark.parametrize("size, open_sequences", [(64, 3), (2048, 64)])
 def test_packing_places_every_id_once(docs, vocabulary, size, open_sequences):
     packed = packing.pack_documents(docs, vocabulary, 1, size, open_sequences).collect()
