@@ -35,22 +35,26 @@ def match_uploads(
     without a number, and tickets without a readable time, can't match and come out at once.
     """
     sold_ms = F.expr("timestampdiff(MILLISECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', sold)")
-    sold = tickets.select("ticket_no", *POSITION, times.parse_seconds("sale_time").alias("sold")).withColumn("sold_ms", sold_ms)
-    sold = sold.withColumn("sold_at", F.timestamp_millis("sold_ms")).drop("sold")
-    uploads = stored.where((F.col("table_name") == table_name) | F.col("record_id").isNull()).select(
-        "record_id", cell_text(cells("fields"), FLAT_TICKET_CELLS["ticket_no"]).alias("number"), "created_ms",
-        F.timestamp_millis("created_ms").alias("created_at"),
+    # Rows without a number get no time, so that they are never too late; ticks keep theirs.
+    sold = tickets.select("ticket_no", *POSITION, times.parse_seconds("sale_time").alias("sold")).select(
+        "ticket_no", *POSITION, F.when(F.expr("ticket_no IS NOT NULL OR period IS NULL"), F.timestamp_millis(sold_ms)).alias("sold_at")
     )
-    can_match = F.col("sold_at").isNotNull() & (F.col("ticket_no").isNotNull() | F.col("period").isNull())
-    uploaded = F.col("created_at").isNotNull() & (F.col("number").isNotNull() | F.col("record_id").isNull())
-    within = f"ticket_no = number AND created_at >= sold_at AND created_at <= sold_at + INTERVAL {upload_hours} HOURS"
-    joined = sold.where(can_match).withWatermark("sold_at", lateness).join(
-        uploads.where(uploaded).withWatermark("created_at", lateness), F.expr(within), "full_outer"
+    uploads = stored.where((F.col("table_name") == table_name) | F.col("record_id").isNull()).select(
+        "record_id", cell_text(cells("fields"), FLAT_TICKET_CELLS["ticket_no"]).alias("number"), "created_ms"
+    ).select(
+        "record_id", "number", F.when(F.expr("number IS NOT NULL OR record_id IS NULL"), F.timestamp_millis("created_ms")).alias("created_at")
     )
-    both = joined.unionByName(sold.where(~can_match), True).unionByName(uploads.where(~uploaded), True)
-    rows = both.where("period IS NOT NULL OR record_id IS NOT NULL")
-    return rows.select(
-        F.coalesce("ticket_no", "number").alias("ticket_no"), "record_id", *POSITION, (F.col("created_ms") - F.col("sold_ms")).alias("delay_ms")
+    # Rows without a number or time fail the tests for null and come out at once, without being kept.
+    # The position or record id takes the number's place as their key, which spreads them over all tasks.
+    within = f"""
+        coalesce(ticket_no, string(xxhash64({", ".join(POSITION)}))) = coalesce(number, record_id)
+        AND ticket_no IS NOT NULL AND sold_at IS NOT NULL AND number IS NOT NULL AND created_at IS NOT NULL
+        AND created_at >= sold_at AND created_at <= sold_at + INTERVAL {upload_hours} HOURS
+    """
+    joined = sold.withWatermark("sold_at", lateness).join(uploads.withWatermark("created_at", lateness), F.expr(within), "full_outer")
+    return joined.where("period IS NOT NULL OR record_id IS NOT NULL").select(
+        F.coalesce("ticket_no", "number").alias("ticket_no"), "record_id", *POSITION,
+        F.expr("unix_millis(created_at) - unix_millis(sold_at)").alias("delay_ms"),
     )
 
 

@@ -80,3 +80,28 @@ def test_rows_beyond_the_lateness_stop_the_run(matching):
     matching([ticket(1, 0, "2024-03-01 00:00:00")], [("a", "T9", "2024-03-01 00:00:00")])
     with pytest.raises(RuntimeError, match="later than"):
         matching([ticket(1, 1, "2024-01-01 00:00:00")])
+
+
+def test_rows_without_a_number_are_read_once_and_never_late(spark):
+    root = run_dir(spark, "test_matches")
+    folders = [f"{root}/{name}" for name in ("tickets", "stored", "out", "checkpoint")]
+    millis = 1_709_251_200_000
+
+    def arrive(tickets, stored):
+        spark.createDataFrame(tickets, TICKET).write.mode("append").parquet(folders[0])
+        spark.createDataFrame(stored, STORED).write.mode("append").parquet(folders[1])
+        query = stream_matches(spark, *folders, lateness="1 hour")
+        return sum(p.numInputRows for p in query.recentProgress)
+
+    def numberless(row, time):
+        return tuple(None if v == f"T{row}" else v for v in ticket(1, row, time))
+
+    time = "2024-03-01 00:00:00"
+    number = json.dumps({"票号": [{"text": "T0"}]})
+    assert arrive(
+        [ticket(1, 0, time), numberless(1, time)], [(TICKET_TABLE, "a", number, millis), (TICKET_TABLE, "b", "{}", millis)]
+    ) == 4
+    assert arrive([numberless(2, "2020-01-01 00:00:00")], [(TICKET_TABLE, "c", "{}", 0)]) == 2
+    rows = spark.read.parquet(folders[2]).select("ticket_no", "record_id", "row_no", "delay_ms").collect()
+    alone = {(None, None, 1, None), (None, "b", None, None), (None, None, 2, None), (None, "c", None, None)}
+    assert len(rows) == 5 and {tuple(r) for r in rows} == {("T0", "a", 0, 0)} | alone
